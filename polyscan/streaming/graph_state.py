@@ -18,7 +18,11 @@ from polyscan.operators.triangles import triangles
 from polyscan.sources.tables import ensure_checkpoint_dir, path_exists, write_replacing
 from polyscan.streaming.events import append_batch, pair_columns, read_event_stream, run_to_end, with_validity
 
-_ORDER = F.struct("event_time", "event_id")
+
+
+def _latest_first():
+    """Ordering key of events: event_time, then event_id."""
+    return F.struct("event_time", "event_id")
 
 
 def latest_pair_events(events: DataFrame) -> DataFrame:
@@ -29,7 +33,7 @@ def latest_pair_events(events: DataFrame) -> DataFrame:
     """
     valid = with_validity(events).where("valid").select(*pair_columns(), "op_norm", "event_time", "event_id")
     return valid.groupBy("src", "dst").agg(
-        F.max_by(F.struct(F.col("op_norm").alias("op"), "event_time", "event_id"), _ORDER).alias("_last")
+        F.max_by(F.struct(F.col("op_norm").alias("op"), "event_time", "event_id"), _latest_first()).alias("_last")
     ).select("src", "dst", "_last.op", "_last.event_time", "_last.event_id")
 
 
@@ -54,7 +58,7 @@ def merge_pair_state(events: DataFrame, state_table: str) -> DataFrame:
         fresh = (
             old.unionByName(fresh)
             .groupBy("src", "dst")
-            .agg(F.max_by(F.struct("op", "event_time", "event_id"), _ORDER).alias("_last"))
+            .agg(F.max_by(F.struct("op", "event_time", "event_id"), _latest_first()).alias("_last"))
             .select("src", "dst", "_last.op", "_last.event_time", "_last.event_id")
         )
     return write_replacing(fresh, state_table)
@@ -157,7 +161,7 @@ def daily_snapshots(events: DataFrame) -> DataFrame:
         *pair_columns(), "op_norm", "event_time", "event_id", utc_day(F.col("event_time")).alias("day")
     )
     per_day = valid.groupBy("src", "dst", "day").agg(
-        F.max_by("op_norm", _ORDER).alias("op")
+        F.max_by("op_norm", _latest_first()).alias("op")
     )
     span = valid.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     last_day = span.select("last_day").scalar()
