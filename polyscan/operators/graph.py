@@ -8,9 +8,10 @@ different graphs never meet.
 Skew. A single vertex may own a large share of all edges. Degrees are
 counted with partial aggregation, so the hub costs nothing there. Putting
 the degree of both ends on every edge is a lookup join whose hot keys
-would all land in one task; `with_degrees` splits the hottest vertices off
-into a broadcast whose size is bounded by construction (see
-`hot_vertices`), and the rest goes through an ordinary shuffle join.
+would all land in one task; `with_degrees` answers the hottest vertices
+from a broadcast whose size is bounded by construction (see
+`hot_vertices`) and keeps their edges spread out in the shuffle join that
+answers the rest.
 
 Orientation. Each simple edge is directed from the end that ranks lower in
 (degree, id) order to the one that ranks higher. No vertex then has more
@@ -97,21 +98,28 @@ def hot_vertices(deg: DataFrame, limit: int = HOT_VERTEX_LIMIT) -> DataFrame:
     return deg.where(F.col("degree") * F.lit(limit) > total)
 
 
-def _attach_degree(df: DataFrame, deg: DataFrame, hot: DataFrame, by: list[str], key: str, name: str) -> DataFrame:
-    lookup = deg.select(*by, F.col("vertex").alias(key), F.col("degree").alias(name))
-    hot_lookup = F.broadcast(hot.select(*by, F.col("vertex").alias(key), F.col("degree").alias(name)))
-    via_hot = df.join(hot_lookup, [*by, key], "inner")
-    cold = df.join(hot_lookup.select(*by, key), [*by, key], "left_anti").join(lookup, [*by, key], "inner")
-    return via_hot.unionByName(cold)
-
-
 def with_degrees(simple: DataFrame, by: Sequence[str] = (), hot_limit: int = HOT_VERTEX_LIMIT) -> DataFrame:
-    """Simple edges with `src_deg` and `dst_deg`, the degrees of both ends."""
+    """Simple edges with `src_deg` and `dst_deg`, the degrees of both ends.
+
+    Each end is looked up in two steps. A broadcast left join against the
+    hot vertices (bounded, see `hot_vertices`) answers hot ends without a
+    shuffle. A shuffle left join against all degrees answers the rest;
+    there, rows whose end is hot carry the key (hot, other end) instead of
+    (cold, this end), which matches nothing and spreads them by the other
+    end, so no reducer receives a hot vertex's edges.
+    """
     by = list(by)
     deg = degrees(simple, by)
-    hot = hot_vertices(deg, hot_limit)
-    e = _attach_degree(simple, deg, hot, by, "src", "src_deg")
-    return _attach_degree(e, deg, hot, by, "dst", "dst_deg")
+    hot = F.broadcast(hot_vertices(deg, hot_limit).select(*by, "vertex", "degree"))
+    cold = deg.select(*by, F.lit(False).alias("_hot"), F.col("vertex").alias("_k"), F.col("degree").alias("_cd"))
+    e = simple
+    for end, other, name in (("src", "dst", "src_deg"), ("dst", "src", "dst_deg")):
+        e = e.join(hot.select(*by, F.col("vertex").alias(end), F.col("degree").alias("_hd")), [*by, end], "left")
+        is_hot = F.col("_hd").isNotNull()
+        e = e.withColumn("_hot", is_hot).withColumn("_k", F.when(is_hot, F.col(other)).otherwise(F.col(end)))
+        e = e.join(cold, [*by, "_hot", "_k"], "left")
+        e = e.withColumn(name, F.coalesce("_hd", "_cd")).drop("_hd", "_cd", "_hot", "_k")
+    return e
 
 
 def oriented_edges(simple: DataFrame, by: Sequence[str] = (), hot_limit: int = HOT_VERTEX_LIMIT) -> DataFrame:
@@ -132,14 +140,16 @@ def oriented_edges(simple: DataFrame, by: Sequence[str] = (), hot_limit: int = H
 
 
 def out_lists(oriented: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """(vertex, out) with out = the higher-ranked neighbours, ascending by rank.
+    """(vertex, out) with out = the ids of the higher-ranked neighbours, ascending by rank.
 
-    Elements are structs (degree, id), so sorting them sorts by rank. A
-    list never holds more than sqrt(2m) entries.
+    The list is sorted as (degree, id) pairs and then reduced to plain ids,
+    so later steps slice, ship and intersect primitive arrays. A list never
+    holds more than sqrt(2m) entries.
     """
     by = list(by)
+    ranked = F.array_sort(F.collect_list(F.struct(F.col("hi_deg").alias("degree"), F.col("hi").alias("id"))))
     return oriented.groupBy(*by, F.col("lo").alias("vertex")).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("hi_deg").alias("degree"), F.col("hi").alias("id")))).alias("out")
+        F.transform(ranked, lambda x: x["id"]).alias("out")
     )
 
 

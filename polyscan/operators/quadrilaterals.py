@@ -28,31 +28,29 @@ QUAD_COLUMNS = ("v1", "v2", "v3", "v4")
 
 
 def top_wedges(oriented: DataFrame, lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """(top, mid, opp) for every wedge whose centre `mid` ranks below both ends...
+    """(top, mid, opp): wedges top-mid-opp whose centre and far end rank below `top`.
 
     More exactly: mid -> top is oriented and opp, a neighbour of mid,
-    ranks below top. The number of rows is at most sum over mid of
-    out-degree * degree, which the orientation bounds by 2m * sqrt(2m).
+    ranks below top. The tops of an arc (mid, opp) are the part of out(mid)
+    after opp when opp ranks above mid, and all of out(mid) otherwise. The
+    number of rows is at most the sum over mid of out-degree * degree,
+    which the orientation bounds by 2m * sqrt(2m).
     """
     by = list(by)
     both_ways = oriented.select(
         *by,
         F.inline(
             F.array(
-                F.struct(F.col("lo").alias("mid"), F.col("hi").alias("opp"), F.col("hi_deg").alias("opp_deg")),
-                F.struct(F.col("hi").alias("mid"), F.col("lo").alias("opp"), F.col("lo_deg").alias("opp_deg")),
+                F.struct(F.col("lo").alias("mid"), F.col("hi").alias("opp")),
+                F.struct(F.col("hi").alias("mid"), F.col("lo").alias("opp")),
             )
         ),
     )
     mids = lists.select(*by, F.col("vertex").alias("mid"), "out")
     joined = both_ways.join(mids, [*by, "mid"])
-    above_opp = F.filter(
-        "out",
-        lambda t: (t["degree"] > F.col("opp_deg")) | ((t["degree"] == F.col("opp_deg")) & (t["id"] > F.col("opp"))),
-    )
-    return joined.select(*by, "mid", "opp", F.explode(above_opp).alias("_t")).select(
-        *by, F.col("_t.id").alias("top"), "mid", "opp"
-    )
+    pos = F.array_position("out", F.col("opp"))
+    tops = F.slice("out", pos + 1, F.size("out") - pos)
+    return joined.select(*by, "mid", "opp", F.explode(tops).alias("top")).select(*by, "top", "mid", "opp")
 
 
 def _wedges(edges: DataFrame, by: list[str], clean: bool, hot_limit: int) -> DataFrame:

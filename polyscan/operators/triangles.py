@@ -29,7 +29,7 @@ def _suffix_rows(lists: DataFrame, by: list[str], owner: str, member: str, array
         .select(
             *by,
             F.col(owner),
-            F.col("_elem.id").alias(member),
+            F.col("_elem").alias(member),
             F.slice(F.col(array_col), F.col("_pos") + 2, F.size(array_col) - F.col("_pos") - 1).alias(rest),
         )
         .where(F.size(rest) > 0)
@@ -60,9 +60,7 @@ def triangle_rows(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
     """(u, v, w) per triangle, in rank order; `clean=False` means `edges` is already simple."""
     by = list(by)
     closing = closing_rows(_prepared(edges, by, clean, hot_limit), by)
-    return closing.select(*by, "u", "v", F.explode("common").alias("_w")).select(
-        *by, "u", "v", F.col("_w.id").alias("w")
-    )
+    return closing.select(*by, "u", "v", F.explode("common").alias("w"))
 
 
 def triangles(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
@@ -178,7 +176,7 @@ def k4_cliques(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
     rows = (
         closing.select(*by, "u", "v", F.posexplode("common").alias("_pos", "_elem"), "common")
         .select(
-            *by, "u", "v", F.col("_elem.id").alias("w"),
+            *by, "u", "v", F.col("_elem").alias("w"),
             F.slice("common", F.col("_pos") + 2, F.size("common") - F.col("_pos") - 1).alias("rest"),
         )
         .where(F.size("rest") > 0)
@@ -187,7 +185,7 @@ def k4_cliques(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
     cliques = rows.join(w_lists, [*by, "w"]).select(
         *by, "u", "v", "w", F.explode(F.array_intersect("rest", "w_out")).alias("_x")
     )
-    return cliques.select(*by, *sorted_ids(["u", "v", "w", "_x.id"], ("v1", "v2", "v3", "v4")))
+    return cliques.select(*by, *sorted_ids(["u", "v", "w", "_x"], ("v1", "v2", "v3", "v4")))
 
 
 def count_k4(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
