@@ -37,14 +37,20 @@ def _grow(fraction: float, seen: int, wanted: int, power: int) -> float:
     return min(1.0, fraction * factor)
 
 
-def _choose_fraction(measure, start: float, wanted: int, power: int) -> float:
+def _settle(build, value_col: str, start: float, wanted: int, power: int) -> tuple[float, DataFrame]:
+    """Grow the sample fraction until `value_col` of build(p) reaches `wanted`.
+
+    Returns the fraction and the one-row result of the last round, kept
+    with `persist()` so the caller's action does not recount it.
+    """
     fraction = start
-    while fraction < 1.0:
-        seen = measure(fraction)
-        if seen >= wanted:
-            return fraction
+    while True:
+        result = build(fraction).persist()
+        seen = result.first()[value_col] or 0
+        if seen >= wanted or fraction >= 1.0:
+            return fraction, result
+        result.unpersist()
         fraction = _grow(fraction, seen, wanted, power)
-    return 1.0
 
 
 def approx_triangle_count(edges: DataFrame, start_fraction: float = 0.125, min_sampled: int = 20_000,
@@ -55,22 +61,15 @@ def approx_triangle_count(edges: DataFrame, start_fraction: float = 0.125, min_s
     which gives the exact count), keeping the relative standard error
     near 1 / sqrt(min_sampled).
     """
-    def measure(p: float) -> int:
-        return count_triangles(sample_edges(edges, p, seed)).first()[0]
-
-    p = _choose_fraction(measure, start_fraction, min_sampled, 3)
-    sampled = count_triangles(sample_edges(edges, p, seed))
+    p, sampled = _settle(lambda f: count_triangles(sample_edges(edges, f, seed)), "n", start_fraction, min_sampled, 3)
     return sampled.select((F.col("n").cast("double") / F.lit(p**3)).alias("estimate"))
 
 
 def approx_quadrilateral_count(edges: DataFrame, start_fraction: float = 0.125, min_sampled: int = 50_000,
                                seed: int = 17) -> DataFrame:
     """(estimate): sampled 4-cycles / p^4 - 2 * sampled 4-cliques / p^6."""
-    def measure(p: float) -> int:
-        return cycle_and_clique_counts(sample_edges(edges, p, seed)).first()["cycles"]
-
-    p = _choose_fraction(measure, start_fraction, min_sampled, 4)
-    counts = cycle_and_clique_counts(sample_edges(edges, p, seed))
+    p, counts = _settle(lambda f: cycle_and_clique_counts(sample_edges(edges, f, seed)), "cycles",
+                        start_fraction, min_sampled, 4)
     return counts.select(
         (F.col("cycles") / F.lit(p**4) - F.lit(2.0) * F.col("k4") / F.lit(p**6)).alias("estimate")
     )
