@@ -140,7 +140,7 @@ def oriented_edges(simple: DataFrame, by: Sequence[str] = (), hot_limit: int = H
 
 
 def out_lists(oriented: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """(vertex, out) with out = the ids of the higher-ranked neighbours, ascending by rank.
+    """(vertex, out, degree): the ids of the higher-ranked neighbours, ascending by rank.
 
     The list is sorted as (degree, id) pairs and then reduced to plain ids,
     so later steps slice, ship and intersect primitive arrays. A list never
@@ -149,7 +149,8 @@ def out_lists(oriented: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     by = list(by)
     ranked = F.array_sort(F.collect_list(F.struct(F.col("hi_deg").alias("degree"), F.col("hi").alias("id"))))
     return oriented.groupBy(*by, F.col("lo").alias("vertex")).agg(
-        F.transform(ranked, lambda x: x["id"]).alias("out")
+        F.transform(ranked, lambda x: x["id"]).alias("out"),
+        F.first("lo_deg").alias("degree"),
     )
 
 

@@ -22,35 +22,55 @@ from pyspark.sql import functions as F
 
 from polyscan.functions.columns import choose2, sorted_ids
 from polyscan.operators.graph import HOT_VERTEX_LIMIT, oriented_edges, out_lists, simple_edges
-from polyscan.operators.triangles import count_k4
+from polyscan.operators.triangles import suffix_rows, count_k4
 
 QUAD_COLUMNS = ("v1", "v2", "v3", "v4")
+# Centres with more than 2m / HUB_LIST_LIMIT edges are served from a broadcast (see `top_wedges`).
+HUB_LIST_LIMIT = 1000
 
 
-def top_wedges(oriented: DataFrame, lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def top_wedges(oriented: DataFrame, lists: DataFrame, by: Sequence[str] = (),
+               hub_limit: int = HUB_LIST_LIMIT) -> DataFrame:
     """(top, mid, opp): wedges top-mid-opp whose centre and far end rank below `top`.
 
     More exactly: mid -> top is oriented and opp, a neighbour of mid,
-    ranks below top. The tops of an arc (mid, opp) are the part of out(mid)
-    after opp when opp ranks above mid, and all of out(mid) otherwise. The
-    number of rows is at most the sum over mid of out-degree * degree,
+    ranks below top. Two kinds, by where opp ranks:
+
+    * above mid: opp and top both lie in out(mid), top after opp, so the
+      rows come from the suffixes of each out-list without any join;
+    * below mid: opp -> mid is oriented and every top in out(mid) counts.
+      These edges are keyed by mid, which can be a hub with a huge
+      in-degree. Centres with more than 2m / `hub_limit` edges (known from
+      the degree on each oriented edge) take their out-list from a
+      broadcast: fewer than `hub_limit` vertices qualify and their lists
+      only hold each other, so it holds fewer than hub_limit^2 / 2 ids.
+      In the shuffle join for the other centres, hub rows carry a key
+      that matches nothing and is spread by opp.
+
+    The number of rows is at most the sum over mid of out-degree * degree,
     which the orientation bounds by 2m * sqrt(2m).
     """
     by = list(by)
-    both_ways = oriented.select(
-        *by,
-        F.inline(
-            F.array(
-                F.struct(F.col("lo").alias("mid"), F.col("hi").alias("opp")),
-                F.struct(F.col("hi").alias("mid"), F.col("lo").alias("opp")),
-            )
-        ),
+    upper = suffix_rows(lists.withColumnRenamed("vertex", "mid"), by, "mid", "opp", "out", "_later").select(
+        *by, F.explode("_later").alias("top"), "mid", "opp"
+    )
+    two_m = oriented.agg(F.count("*") * 2).scalar()
+    hub_out = F.broadcast(
+        lists.where(F.col("degree") * F.lit(hub_limit) > two_m).select(
+            *by, F.col("vertex").alias("mid"), F.col("out").alias("_hub_out")
+        )
+    )
+    is_hub = F.col("hi_deg") * F.lit(hub_limit) > two_m
+    lower = (
+        oriented.select(*by, F.col("hi").alias("mid"), F.col("lo").alias("opp"), is_hub.alias("_hub"))
+        .join(hub_out, [*by, "mid"], "left")
+        .withColumn("_k", F.when(F.col("_hub"), F.col("opp")).otherwise(F.col("mid")))
+    )
+    cold = lists.select(*by, F.lit(False).alias("_hub"), F.col("vertex").alias("_k"), F.col("out").alias("_out"))
+    below = lower.join(cold, [*by, "_hub", "_k"], "left").select(
+        *by, F.explode(F.coalesce("_hub_out", "_out")).alias("top"), "mid", "opp"
     )
-    mids = lists.select(*by, F.col("vertex").alias("mid"), "out")
-    joined = both_ways.join(mids, [*by, "mid"])
-    pos = F.array_position("out", F.col("opp"))
-    tops = F.slice("out", pos + 1, F.size("out") - pos)
-    return joined.select(*by, "mid", "opp", F.explode(tops).alias("top")).select(*by, "top", "mid", "opp")
+    return upper.unionByName(below)
 
 
 def _wedges(edges: DataFrame, by: list[str], clean: bool, hot_limit: int) -> DataFrame:

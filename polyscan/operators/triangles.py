@@ -22,7 +22,7 @@ from polyscan.operators.graph import HOT_VERTEX_LIMIT, degrees, oriented_edges,
 TRIANGLE_COLUMNS = ("v1", "v2", "v3")
 
 
-def _suffix_rows(lists: DataFrame, by: list[str], owner: str, member: str, array_col: str, rest: str) -> DataFrame:
+def suffix_rows(lists: DataFrame, by: list[str], owner: str, member: str, array_col: str, rest: str) -> DataFrame:
     """One row per element of a rank-sorted list, with the elements after it."""
     return (
         lists.select(*by, F.col(owner), F.posexplode(array_col).alias("_pos", "_elem"), F.col(array_col))
@@ -43,7 +43,7 @@ def closing_rows(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     out-neighbours of both u and v.
     """
     by = list(by)
-    pairs = _suffix_rows(lists.withColumnRenamed("vertex", "u"), by, "u", "v", "out", "later")
+    pairs = suffix_rows(lists.withColumnRenamed("vertex", "u"), by, "u", "v", "out", "later")
     v_lists = lists.select(*by, F.col("vertex").alias("v"), F.col("out").alias("v_out"))
     return pairs.join(v_lists, [*by, "v"]).select(
         *by, "u", "v", F.array_intersect("later", "v_out").alias("common")
