@@ -55,7 +55,7 @@ def edge_file_strict_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edge_file_quarantine(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Bad lines by the default rule, each with its lenient verdict, written as a table."""
+    """Bad lines by the default rule, each with its lenient-rule status, written as a table."""
     rows = bad_lines(_lines(spark, folder)).select("line_no", "value", "lenient")
     target = path or fresh_path(spark, "edge_file_quarantine")
     rows.write.mode("errorifexists").parquet(target)

@@ -1,4 +1,7 @@
-"""Event stream jobs: restarts from checkpoints, merges and replaces."""
+"""Event stream jobs: restarts from checkpoints, merges and replaces.
+
+All events below are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -17,6 +20,7 @@ def at(hours: float) -> dt.datetime:
 
 
 def write_events(spark, folder, name, items):
+    """Write made-up connection events (invented for these tests) as one Parquet folder."""
     df = spark.createDataFrame(items, ev.EVENT_SCHEMA)
     df.coalesce(1).write.parquet(f"{folder}/{name}")
 

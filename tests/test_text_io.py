@@ -56,10 +56,10 @@ def test_lenient_rule(lines):
     assert got == want
 
 
-def test_quarantine_verdicts(lines):
+def test_quarantine_lenient_status(lines):
     got = {r["line_no"]: r["lenient"] for r in bad_lines(lines).collect()}
-    verdict = {None: "bad", "skip": "skipped"}
-    want = {i + 1: verdict.get(c[2], "good") if not isinstance(c[2], tuple) else "good"
+    status = {None: "bad", "skip": "skipped"}
+    want = {i + 1: status.get(c[2], "good") if not isinstance(c[2], tuple) else "good"
             for i, c in enumerate(CASES) if c[1] is None}
     assert got == want
 
