@@ -18,18 +18,22 @@ def _graphs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def triangles_per_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles of every small graph, keyed by graph_id."""
     return batch.triangles_per_graph(_graph_edges(spark, folder))
 
 
 def quadrilaterals_per_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Quadrilaterals of every small graph, keyed by graph_id."""
     return batch.quadrilaterals_per_graph(_graph_edges(spark, folder))
 
 
 def motif_profile_per_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Edges, wedges, triangles, quadrilaterals, 4-cycles and label per graph."""
     return batch.motif_profile(_graph_edges(spark, folder), _graphs(spark, folder))
 
 
 def graph_label_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted class of every catalogued graph from its shape counts."""
     return predict_labels(_graph_edges(spark, folder), _graphs(spark, folder))
 
 

@@ -36,6 +36,7 @@ def vertex_degrees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vertices have each simple degree."""
     return metrics.degree_distribution(_edges(spark, folder))
 
 
@@ -45,10 +46,12 @@ def count_wedges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edges_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row profile of nulls, loops, repeats, simple edges and vertices in the contact table."""
     return metrics.edges_quality(_edges(spark, folder))
 
 
 def approx_distinct_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct ids named in src or dst."""
     return metrics.approx_distinct_vertices(_edges(spark, folder))
 
 
@@ -58,6 +61,7 @@ def triangles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangle count, from intersection sizes, without listing."""
     return tri.count_triangles(_edges(spark, folder))
 
 
@@ -67,10 +71,12 @@ def triangles_multigraph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quadrilaterals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each four-vertex set holding a 4-cycle, once (a 4-clique is one set)."""
     return quads.quadrilaterals(_edges(spark, folder))
 
 
 def count_quadrilaterals(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of quadrilateral sets, as 4-cycles minus twice the 4-cliques."""
     return quads.count_quadrilaterals(_edges(spark, folder))
 
 
@@ -80,38 +86,47 @@ def count_four_cycles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def k4_cliques(spark: SparkSession, folder: str) -> DataFrame:
+    """Every 4-clique once, found at its lowest-ranked vertex."""
     return tri.k4_cliques(_edges(spark, folder))
 
 
 def quadrilateral_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each quadrilateral with its edge count (4, 5, 6) and 4-cycle count (1 or 3)."""
     return quads.quadrilateral_shapes(_edges(spark, folder))
 
 
 def quadrilaterals_per_vertex(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of quadrilateral sets containing each vertex."""
     return quads.quadrilaterals_per_vertex(_edges(spark, folder))
 
 
 def triangles_per_vertex(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles through each vertex with a simple edge, zeros included."""
     return tri.triangles_per_vertex(_edges(spark, folder))
 
 
 def local_clustering_coefficient(spark: SparkSession, folder: str) -> DataFrame:
+    """Degree, triangles and local clustering coefficient of every vertex."""
     return metrics.local_clustering(_edges(spark, folder))
 
 
 def global_transitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles, wedges and 3T / W for the whole graph."""
     return metrics.global_transitivity(_edges(spark, folder))
 
 
 def average_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean local clustering coefficient over vertices with a simple edge."""
     return metrics.average_clustering(_edges(spark, folder))
 
 
 def edge_triangle_support(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles through each simple edge, zeros included."""
     return tri.edge_support(_edges(spark, folder))
 
 
 def k_truss_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Truss number of every simple edge, by repeated bulk peeling."""
     return truss.truss_numbers(_edges(spark, folder))
 
 
@@ -121,6 +136,7 @@ def k_truss_subgraph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_vertices_by_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 vertices in the most triangles, ties by smaller id."""
     return metrics.top_vertices_by_triangles(_edges(spark, folder), 100)
 
 
@@ -141,17 +157,21 @@ def triangles_to_table(spark: SparkSession, folder: str, path: str | None = None
 
 
 def approx_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangle count estimated from a hash-sampled edge set."""
     return approx.approx_triangle_count(_edges(spark, folder))
 
 
 def approx_quadrilateral_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Quadrilateral count estimated from a hash-sampled edge set."""
     return approx.approx_quadrilateral_count(_edges(spark, folder))
 
 
 def approx_global_transitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Transitivity from an estimated triangle count and the exact wedge count."""
     return approx.approx_global_transitivity(_edges(spark, folder))
 
 
 def approx_triangles_per_vertex(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-vertex triangle estimates from one edge sample."""
     return approx.approx_triangles_per_vertex(_edges(spark, folder))
 

@@ -79,10 +79,12 @@ def edge_file_to_table(spark: SparkSession, folder: str, path: str | None = None
 
 
 def adjacency_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Ascending neighbour list of every vertex of the file's simple graph."""
     return adjacency(_simple(spark, folder))
 
 
 def wedges(spark: SparkSession, folder: str) -> DataFrame:
+    """Every wedge x-center-y (x < y) of the file's simple graph."""
     return wp.wedges(_simple(spark, folder))
 
 
@@ -92,28 +94,34 @@ def common_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def common_neighbors_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs with any common neighbour, and those neighbours."""
     return wp.common_neighbors(wp.wedges(_simple(spark, folder)), min_count=1)
 
 
 def closed_wedges(spark: SparkSession, folder: str) -> DataFrame:
+    """Wedges whose ends are adjacent: three per triangle."""
     simple = _simple(spark, folder)
     return wp.closed_wedges(wp.wedges(simple), simple)
 
 
 def wedge_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Two common neighbours c1 < c2 of each pair: two rows per 4-cycle."""
     return wp.wedge_pairs(wp.wedges(_simple(spark, folder)))
 
 
 def vertex_sets_of_closed_wedges(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed wedges collapsed to sorted distinct vertex sets: the triangles."""
     simple = _simple(spark, folder)
     return wp.vertex_sets(wp.closed_wedges(wp.wedges(simple), simple), ("x", "y", "center"))
 
 
 def quadrilaterals_multigraph(spark: SparkSession, folder: str) -> DataFrame:
+    """Quadrilateral rows of the uncleaned good lines, repeated vertices included."""
     return multigraph.quadrilaterals_multigraph(_good_edges(spark, folder))
 
 
 def friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten non-neighbours per vertex, ranked by common neighbours."""
     return recommend(_simple(spark, folder))
 
 
@@ -133,11 +141,13 @@ def triangle_report(spark: SparkSession, folder: str, path: str | None = None) -
 
 
 def triangle_report_lenient(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The triangle job with the lenient line rule."""
     return _report_job(spark, folder, "triangle_report_lenient", True,
                        lambda e: reports.triangle_report(triangles(e)), path)
 
 
 def triangle_report_multigraph(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The triangle job without cleaning: loop rows included."""
     return _report_job(spark, folder, "triangle_report_multigraph", False,
                        lambda e: reports.triangle_report(multigraph.triangles_multigraph(e)), path)
 
@@ -149,5 +159,6 @@ def quadrilateral_report(spark: SparkSession, folder: str, path: str | None = No
 
 
 def quadrilateral_report_multigraph(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The quadrilateral job without cleaning: rows for loops and repeated lines included."""
     return _report_job(spark, folder, "quadrilateral_report_multigraph", False,
                        lambda e: reports.quadrilateral_report(multigraph.quadrilaterals_multigraph(e)), path)

@@ -32,29 +32,34 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edge_stream_ingest(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Stream events into a deduplicated event table; invalid rows quarantined."""
     target = path or fresh_path(spark, "edge_events")
     return ev.ingest_events(spark, _source(folder), f"{target}/events", f"{target}/quarantine",
                             f"{target}/checkpoint")
 
 
 def current_edges_upsert(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Merge events into the stored per-pair state; return the current edges."""
     target = path or fresh_path(spark, "pair_state")
     state = gs.merge_pair_state(_events(spark, folder), target)
     return gs.current_edges(state)
 
 
 def current_graph_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles of the current edge set after all adds and removes."""
     current = gs.current_edges(gs.latest_pair_events(_events(spark, folder)))
     return triangles(current, clean=False)
 
 
 def stream_triangle_first_closed(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Each triangle with the moment its last edge was first added, from the stream."""
     target = path or fresh_path(spark, "first_added")
     pairs = gs.stream_first_added(spark, _source(folder), f"{target}/log", f"{target}/checkpoint")
     return gs.triangles_with_closing_time(pairs)
 
 
 def stream_daily_triangle_closures(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Triangles newly closed per UTC day, counting adds that arrived within 24 hours."""
     target = path or fresh_path(spark, "first_added_in_time")
     pairs = gs.stream_first_added(spark, _source(folder), f"{target}/log", f"{target}/checkpoint",
                                   lateness_hours=CLOSURE_LATENESS_HOURS)
@@ -62,14 +67,17 @@ def stream_daily_triangle_closures(spark: SparkSession, folder: str, path: str |
 
 
 def incremental_triangle_delta(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Triangles using an edge first added on or after the cutoff, merged into a stored table."""
     target = path or fresh_path(spark, "triangle_table")
     delta = gs.triangles_since(gs.first_added(_events(spark, folder)), DELTA_CUTOFF)
     return gs.merge_new_triangles(delta, target)
 
 
 def stream_event_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily volume, redeliveries, lateness and invalid rows of the event stream."""
     return ev.stream_quality(_events(spark, folder))
 
 
 def daily_triangle_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Edges and triangles of the current graph at the end of every UTC day."""
     return gs.daily_snapshots(_events(spark, folder))
