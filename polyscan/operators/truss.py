@@ -72,9 +72,10 @@ def truss_numbers(edges: DataFrame) -> DataFrame:
             # Every surviving edge already lies in the k-truss; jump to the
             # first level that removes something.
             k = smallest + 3
+        # `support` is checkpointed, so these filters of it need no checkpoint of their own.
         weak = support.where(F.col("support") < k - 2)
-        assigned.append(weak.select("src", "dst", F.lit(k - 1).cast("int").alias("truss")).checkpoint())
-        alive = support.where(F.col("support") >= k - 2).select("src", "dst").checkpoint()
+        assigned.append(weak.select("src", "dst", F.lit(k - 1).cast("int").alias("truss")))
+        alive = support.where(F.col("support") >= k - 2).select("src", "dst")
         tri = _drop_triangles(tri, weak).checkpoint()
     if not assigned:
         return alive.select("src", "dst", F.lit(2).cast("int").alias("truss"))
@@ -89,8 +90,8 @@ def k_truss(edges: DataFrame, k: int = 4) -> DataFrame:
     need = k - 2
     while True:
         support = _support(alive, tri).checkpoint()
-        weak = support.where(F.col("support") < need).checkpoint()
+        weak = support.where(F.col("support") < need)
         if weak.isEmpty():
             return support.select("src", "dst")
-        alive = support.where(F.col("support") >= need).select("src", "dst").checkpoint()
+        alive = support.where(F.col("support") >= need).select("src", "dst")
         tri = _drop_triangles(tri, weak).checkpoint()
