@@ -64,16 +64,18 @@ def write_replacing(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     """
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    staged = spark.read.parquet(staging)
-    out = staged.write.mode("overwrite")
-    if partition_by:
-        out = out.partitionBy(*partition_by)
-    out.parquet(path)
-    _remove_own(spark, staging)
+    try:
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(staging)
+        staged = spark.read.parquet(staging)
+        out = staged.write.mode("overwrite")
+        if partition_by:
+            out = out.partitionBy(*partition_by)
+        out.parquet(path)
+    finally:
+        _remove_own(spark, staging)
     return spark.read.parquet(path)
 
 
