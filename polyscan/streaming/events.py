@@ -118,21 +118,29 @@ def ingest_events(spark: SparkSession, source: str, events_table: str, quarantin
     def handle(batch: DataFrame, batch_id: int) -> None:
         marked = with_validity(batch)
         append_batch(marked.where(~F.col("valid")).drop("valid", "op_norm"), quarantine_table, batch_id)
-        fresh = distinct_events(batch).withColumn("ingest_day", utc_day(F.col("first_ingest")))
-        earliest = fresh.agg(F.min("ingest_day")).first()[0]
-        if earliest is None:
-            return
-        if path_exists(spark, events_table):
-            stored = spark.read.parquet(events_table).where(
-                F.col("ingest_day") >= F.date_sub(F.lit(earliest), redelivery_days)
-            )
-            fresh = fresh.join(stored.select("event_id"), "event_id", "left_anti")
-        fresh.write.mode("append").partitionBy("ingest_day").parquet(events_table)
+        # Used twice (day bound, then write); kept for the batch, recomputed from the batch if lost.
+        fresh = distinct_events(batch).withColumn("ingest_day", utc_day(F.col("first_ingest"))).persist()
+        try:
+            earliest = fresh.agg(F.min("ingest_day")).first()[0]
+            if earliest is None:
+                return
+            new = fresh
+            if path_exists(spark, events_table):
+                stored = spark.read.parquet(events_table).where(
+                    F.col("ingest_day") >= F.date_sub(F.lit(earliest), redelivery_days)
+                )
+                new = fresh.join(stored.select("event_id"), "event_id", "left_anti")
+            new.write.mode("append").partitionBy("ingest_day").parquet(events_table)
+        finally:
+            fresh.unpersist()
 
     run_to_end(stream, handle, checkpoint)
-    return spark.read.parquet(events_table).select(
-        "event_id", "event_time", "src", "dst", "op", "first_ingest"
-    )
+    columns = ("event_id", "event_time", "src", "dst", "op", "first_ingest")
+    if not path_exists(spark, events_table):
+        return spark.createDataFrame(
+            [], "event_id BIGINT, event_time TIMESTAMP, src BIGINT, dst BIGINT, op STRING, first_ingest TIMESTAMP"
+        )
+    return spark.read.parquet(events_table).select(*columns)
 
 
 def stream_quality(events: DataFrame) -> DataFrame:

@@ -95,3 +95,12 @@ def test_daily_snapshots_follow_removes(spark):
     ], ev.EVENT_SCHEMA)
     got = rows(gs.daily_snapshots(events))
     assert [(r[1], r[2]) for r in got] == [(2, 0), (3, 1), (2, 0), (3, 1)]
+
+
+def test_ingest_of_only_invalid_rows(spark, tmp_path):
+    source = tmp_path / "source"
+    write_events(spark, source, "part1", [(1, at(0), at(0), 4, 4, "add"), (2, at(0), at(0), 1, None, "add")])
+    out = tmp_path / "out"
+    got = ev.ingest_events(spark, str(source) + "/*", str(out / "events"), str(out / "quarantine"), str(out / "ck"))
+    assert got.count() == 0
+    assert spark.read.parquet(str(out / "quarantine")).count() == 2
