@@ -40,7 +40,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return rows.join(hot, key).unionByName(cold_rows.join(groups.where(~is_hot), key))
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about `limit` bytes of text, or one longer text."""
     for batch in batches:
         if not batch.num_rows:

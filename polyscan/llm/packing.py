@@ -5,14 +5,13 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyscan.llm.common import stored, text_batches
-from polyscan.llm.tokens import encoder
+from polyscan.llm.tokens import ids_of
 
 # Partitions whose leftovers meet in one task.
 MERGED = 512
@@ -98,11 +97,11 @@ def _rows(sequences: list[tuple[int | None, list[Piece]]], part: int) -> pa.Reco
 def _pack(path: str, end_id: int, size: int, most: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
-        end, packer = np.array([end_id], "<u4").tobytes(), Packer(size, most)
+        packer = Packer(size, most)
         for batch in text_batches(batches):
             full = []
-            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder(path).encode(batch["text"].to_pylist()), strict=True):
-                for pieces in packer.add((doc, 0, len(ids) // 4 + 1, ids + end)):
+            for doc, ids in zip(batch["doc_id"].to_pylist(), ids_of(path, batch["text"], end_id), strict=True):
+                for pieces in packer.add((doc, 0, len(ids), ids.tobytes())):
                     full.append(((2 * part) << 32 | number, pieces))
                     number += 1
             yield _rows(full, part)

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polyscan.llm.common import stored, text_batches
-from polyscan.llm.tokens import encoder
+from polyscan.llm.tokens import ids_of
 
 # Selector s stands in the top 4 bits of a word: COUNTS[s] values of WIDTHS[s] bits follow.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 # This selector says that the next word is one value of up to 64 bits.
 ESCAPE = 15
-BLOCK = 4096
+BLOCK = 1 << 15
 
 
 def pack_block(values: np.ndarray) -> np.ndarray:
@@ -26,11 +26,17 @@ def pack_block(values: np.ndarray) -> np.ndarray:
     n = len(values)
     values = values.astype(np.uint64)
     room = np.concatenate([values, np.zeros(60, np.uint64)])
-    choice = np.full(n, ESCAPE)
-    for s in range(len(COUNTS) - 1, -1, -1):
-        # The zeros after the last value fit any width; the reader cuts them off.
-        wide = np.concatenate([[0], np.cumsum(room >= np.uint64(1) << np.uint64(WIDTHS[s]))])
-        choice[wide[COUNTS[s] : COUNTS[s] + n] == wide[:n]] = s
+    # Rounding may count a bit too many near 2^60; the value is then written as it is.
+    bits = np.frexp(room.astype(float))[1].astype(np.int8)
+    choice = np.full(n, ESCAPE, np.int8)
+    for s, (count, width) in enumerate(zip(COUNTS.tolist(), WIDTHS.tolist(), strict=True)):
+        # Where do `count` values in a row fit? The zeros at the end always do; the reader cuts them off.
+        wide, reach = bits > width, 1
+        while reach < count:
+            step = min(reach, count - reach)
+            wide = wide[:-step] | wide[step:]
+            reach += step
+        np.minimum(choice, wide[:n].view(np.int8) << 4 | s, out=choice)
     steps = np.where(choice == ESCAPE, 1, COUNTS[np.minimum(choice, len(COUNTS) - 1)]).tolist()
     at, starts = 0, []
     while at < n:
@@ -38,7 +44,7 @@ def pack_block(values: np.ndarray) -> np.ndarray:
         at += steps[at]
     starts = np.array(starts, np.int64)
     chosen = choice[starts]
-    places = np.arange(len(starts)) + np.concatenate([[0], np.cumsum(chosen == ESCAPE)[:-1]]) if n else starts
+    places = np.arange(len(starts)) + np.cumsum(chosen == ESCAPE) - (chosen == ESCAPE)
     words = np.zeros(len(starts) + int((chosen == ESCAPE).sum()), np.uint64)
     words[places] = chosen.astype(np.uint64) << np.uint64(60)
     for s in np.unique(chosen):
@@ -103,14 +109,13 @@ def _write_rows(path: str, end_id: int, most: int) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, first = TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
         held: list[tuple] = []
 
         def row() -> pa.RecordBatch:
             nonlocal first, held
-            ids = np.frombuffer(b"".join(x[1] for x in held), "<u4")
+            ids = np.concatenate([x[1] for x in held])
             words, blocks = pack(ids)
-            sizes = [len(x[1]) // 4 for x in held]
+            sizes = [len(x[1]) for x in held]
             got = [shard], [first], [len(ids)], [[x[0] for x in held]], [sizes], [blocks], [words]
             first, held = first + len(ids), []
             kinds = pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()
@@ -119,9 +124,9 @@ def _write_rows(path: str, end_id: int, most: int) -> Callable:
 
         waiting = 0
         for batch in text_batches(batches):
-            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder(path).encode(batch["text"].to_pylist()), strict=True):
-                held.append((doc, ids + end))
-                waiting += len(ids) // 4 + 1
+            for doc, ids in zip(batch["doc_id"].to_pylist(), ids_of(path, batch["text"], end_id), strict=True):
+                held.append((doc, ids))
+                waiting += len(ids)
                 if waiting >= most:
                     yield row()
                     waiting = 0
@@ -136,7 +141,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, row_ids
 
     Each Parquet file is one shard of the order. A row holds whole documents
     with `row_ids` ids or more together: their Simple-8b `words`, the number
-    of words before each block of 4,096 ids (`blocks`), the documents and
+    of words before each block of 32,768 ids (`blocks`), the documents and
     their token counts, and the number of ids before it in its shard. Every
     document ends with `end_id`, so an empty or null text has one id. Rows
     with equal doc_ids stand side by side; null doc_ids come first.

@@ -1,94 +1,130 @@
-"""Token ids of many texts, encoded piece by piece through a cache."""
+"""Token ids of many texts, encoded word by word through a cache."""
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-# A space or line break before a visible character starts a new piece.
-CUT = re.compile(r"(?=[ \n]\S)")
+from polyscan.llm.common import bytes_of
+from polyscan.llm.spans import BYTE_VALUES, prefix_sums, span_hashes
 
+# Byte-level vocabularies write the bytes that have no visible Latin-1 character as the characters from 256 on.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
 
-class PieceEncoder:
-    """Encodes texts exactly as a tokenizer file says, remembering the ids of words.
+_bytes = np.arange(256)
+LETTER = (_bytes | 32 >= ord("a")) & (_bytes | 32 <= ord("z"))
+BREAK = np.isin(_bytes, [0x20, 0x0A])
+STOP = np.isin(_bytes, [ord("."), ord(",")])
+# First bytes of white space, and of characters that may be.
+SPACE = np.isin(_bytes, [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-    It relies on pre-tokenizers that never join a space or line break before
-    a visible character to what stands in front of it, as those of the usual
-    byte-level and word-end vocabularies. Ids are little-endian unsigned
-    32-bit integers in bytes objects.
+
+def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places where texts can be cut without changing their tokens.
+
+    These are before a space or line break that precedes a visible
+    character, between a line break and a letter, and between a letter and
+    a stop or comma. Byte-level pre-tokenizers split there anyway.
+    """
+    cut = np.zeros(len(data) + 1, bool)
+    now, before = data[1:], data[:-1]
+    letter = LETTER[now]
+    cut[1:-1] = letter & (before == 0x0A) | STOP[now] & LETTER[before]
+    space = BREAK[data] & ~SPACE[np.append(now, 0x20)]
+    space[offsets[1:][np.diff(offsets) > 0] - 1] = False  # nothing of its own text follows
+    cut[:-1] |= space
+    cut[offsets] = True
+    return np.flatnonzero(cut)
+
+
+class TextEncoder:
+    """Encodes texts exactly as a tokenizer file says, remembering the ids of pieces.
+
+    `slots` pieces are remembered, each in the place that its hash names; a
+    new piece takes the place of an older one. The cache is emptied when the
+    ids behind it fill `most` places.
     """
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, slots: int = 1 << 21, most: int = 1 << 23):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.most = most
-        self.known: dict[str, bytes | None] = {}
-        self.stems: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self._words(x) for x in texts]
-        here = self._ids_of(set().union(*cut).difference(self.known))
-        room = self.most - len(self.known)
-        self.known.update(islice(here.items(), max(0, room)))
-        known = self.known
-
-        def look(word: str) -> bytes | None:
-            return known[word] if word in known else here[word]
-
-        if len(here) <= room:
-            look = known.__getitem__
-        out = []
-        for text, words in zip(texts, cut, strict=True):
-            try:
-                out.append(b"".join(map(look, words)))
-            except TypeError:  # white space at the edge of a piece
-                out.append(b"".join(self._raw(CUT.split(text))))
-        return out
-
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        """Pieces without the space in front of them; the first one is marked by a leading null character."""
-        return ("\0" + text).replace("\n", " \n").split(" ") if text else []
-
-    def _ids_of(self, words: set[str]) -> dict[str, bytes | None]:
-        """Ids by word; None for words that can't be encoded on their own."""
-        out: dict[str, bytes | None] = {}
-        stems, tails = {}, {}
-        for w in words:
-            first = w[:1]
-            piece = w[1:] if first == "\0" else w if first == "\n" else " " + w
-            # Letters and digits never share a token with the punctuation after them.
-            stem = piece.rstrip(".,")
-            if not stem[-1:].isalnum():
-                stem = piece
-            if stem[-1:].isspace() or not stem or stem[first != "\0" :][:1].isspace():
-                out[w] = None
+        self.one = self.tokenizer.model.tokenize
+        self.lowers = self.raw("A") == self.raw("a")
+        self.space = "" if self.raw(" a") == self.raw("a") else chr(BYTE_CHARACTERS[0x20])
+        self.shift = np.uint64(64 - slots.bit_length() + 1)
+        self.hashes = np.zeros(slots, np.uint64)
+        self.first = np.zeros(slots, np.int32)
+        self.count = np.zeros(slots, np.int32)
+        self.ids = np.zeros(most, "<u4")
+        self.used = 0
+
+    def raw(self, piece: str) -> list[int]:
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+
+    def piece(self, text: str) -> list[int]:
+        """Ids of one piece; words of Latin-1 letters go straight to the model."""
+        spaced = text[:1] == " "
+        word = text[1:] if spaced else text
+        if not word.isalpha() or not word.isascii() and max(word) > "\xff":
+            return self.raw(text)
+        if self.lowers:
+            word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return [t.id for t in self.one(self.space + word if spaced else word)]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of an array of texts without nulls, and the offsets of each text's ids in them."""
+        data, offsets = bytes_of(texts)
+        if not len(data):
+            return np.zeros(0, "<u4"), np.zeros(len(offsets), np.int64)
+        at = cuts(data, offsets)
+        starts, ends = at[:-1], at[1:]
+        hashes = span_hashes(prefix_sums(BYTE_VALUES[data]), starts, ends)
+        places = (hashes >> self.shift).astype(np.int64)
+        known = self.hashes[places] == hashes
+        first, count = self.first[places], self.count[places]
+        missing = np.flatnonzero(~known)
+        if len(missing):
+            new, one, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            whole = data.tobytes()
+            found = [self.piece(whole[a:b].decode()) for a, b in zip(starts[missing[one]].tolist(), ends[missing[one]].tolist(), strict=True)]
+            sizes = np.fromiter(map(len, found), np.int32, len(found))
+            total = int(sizes.sum())
+            ids, base = self.ids, self.used
+            if base + total > len(ids):
+                # Start over: the pieces known so far keep their ids for this call only.
+                kept = ids[:base]
+                self.hashes[:] = 0
+                ids, base = np.concatenate([kept, np.zeros(total, "<u4")]), len(kept)
+                self.used = 0
             else:
-                stems[w] = stem
-                if len(stem) < len(piece):
-                    tails[w] = piece[len(stem) :]
-        ids = self.stems
-        new = list({*stems.values(), *tails.values()}.difference(ids))
-        if len(ids) + len(new) > self.most:
-            ids = self.stems = {}
-            new = list({*stems.values(), *tails.values()})
-        ids.update(zip(new, self._raw(new), strict=True))
-        for w, stem in stems.items():
-            out[w] = ids[stem]
-        for w, tail in tails.items():
-            out[w] += ids[tail]
-        return out
-
-    def _raw(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+                self.used += total
+            ids[base : base + total] = np.fromiter((i for x in found for i in x), "<u4", total)
+            begin = (base + np.cumsum(sizes) - sizes).astype(np.int32)
+            if ids is self.ids:
+                slot = places[missing[one]]
+                self.hashes[slot], self.first[slot], self.count[slot] = new, begin, sizes
+            first[missing], count[missing] = begin[which], sizes[which]
+        else:
+            ids = self.ids
+        upto = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])
+        out = ids[np.arange(upto[-1]) + np.repeat(first - upto[:-1], count)]
+        return out, upto[np.searchsorted(at, offsets)]
+
+
+def ids_of(path: str, texts: pa.Array, end_id: int) -> list[np.ndarray]:
+    """Ids of each text with `end_id` after them."""
+    ids, offsets = encoder(path).encode(texts)
+    ids = np.insert(ids, offsets[1:], end_id)
+    return np.split(ids, offsets[1:-1] + np.arange(1, len(offsets) - 1))
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str) -> TextEncoder:
     """The encoder of this Python process for a tokenizer file."""
-    return PieceEncoder(path)
+    return TextEncoder(path)
