@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polyscan.llm import exact_dedup, packing, token_files
+from polyscan.llm import exact_dedup, packing, sentencepieces, token_files
 from polyscan.sources.tables import table
 
 END_ID = 2
@@ -41,3 +41,15 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back and describe each document's ids."""
     files = token_files.write_token_files(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), END_ID)
     return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with a SentencePiece model, decode the ids and return digests of both."""
+    model = vocabulary("piece_bpe_32k.model")
+    ids = sentencepieces.encode_texts(table(spark, folder, "documents"), model, END_ID)
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(sentencepieces.decoded(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )

@@ -41,20 +41,16 @@ def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-class TextEncoder:
-    """Encodes texts exactly as a tokenizer file says, remembering the ids of pieces.
+class PieceCache:
+    """Encodes texts piece by piece and remembers the ids of pieces.
 
-    `slots` pieces are remembered, each in the place that its hash names; a
-    new piece takes the place of an older one. The cache is emptied when the
-    ids behind it fill `most` places.
+    Subclasses say where a text can be cut (`cuts`) and encode one piece
+    (`piece`). `slots` pieces are remembered, each in the place that its hash
+    names; a new piece takes the place of an older one. The cache is emptied
+    when the ids behind it fill `most` places.
     """
 
-    def __init__(self, path: str, slots: int = 1 << 21, most: int = 1 << 23):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.one = self.tokenizer.model.tokenize
-        self.lowers = self.raw("A") == self.raw("a")
-        self.space = "" if self.raw(" a") == self.raw("a") else chr(BYTE_CHARACTERS[0x20])
+    def __init__(self, slots: int = 1 << 21, most: int = 1 << 23):
         self.shift = np.uint64(64 - slots.bit_length() + 1)
         self.hashes = np.zeros(slots, np.uint64)
         self.first = np.zeros(slots, np.int32)
@@ -62,27 +58,18 @@ class TextEncoder:
         self.ids = np.zeros(most, "<u4")
         self.used = 0
 
-    def raw(self, piece: str) -> list[int]:
-        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+    def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        raise NotImplementedError
 
     def piece(self, text: str) -> list[int]:
-        """Ids of one piece; words of Latin-1 letters go straight to the model."""
-        spaced = text[:1] == " "
-        word = text[1:] if spaced else text
-        if not word.isalpha() or not word.isascii() and max(word) > "\xff":
-            return self.raw(text)
-        if self.lowers:
-            word = word.lower()
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-        return [t.id for t in self.one(self.space + word if spaced else word)]
+        raise NotImplementedError
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of an array of texts without nulls, and the offsets of each text's ids in them."""
         data, offsets = bytes_of(texts)
         if not len(data):
             return np.zeros(0, "<u4"), np.zeros(len(offsets), np.int64)
-        at = cuts(data, offsets)
+        at = self.cuts(data, offsets)
         starts, ends = at[:-1], at[1:]
         hashes = span_hashes(prefix_sums(BYTE_VALUES[data]), starts, ends)
         places = (hashes >> self.shift).astype(np.int64)
@@ -117,6 +104,35 @@ class TextEncoder:
         return out, upto[np.searchsorted(at, offsets)]
 
 
+class TextEncoder(PieceCache):
+    """Encodes texts exactly as a tokenizer file says."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.one = self.tokenizer.model.tokenize
+        self.lowers = self.raw("A") == self.raw("a")
+        self.space = "" if self.raw(" a") == self.raw("a") else chr(BYTE_CHARACTERS[0x20])
+
+    cuts = staticmethod(cuts)
+
+    def raw(self, piece: str) -> list[int]:
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+
+    def piece(self, text: str) -> list[int]:
+        """Ids of one piece; words of Latin-1 letters go straight to the model."""
+        spaced = text[:1] == " "
+        word = text[1:] if spaced else text
+        if not word.isalpha() or not word.isascii() and max(word) > "\xff":
+            return self.raw(text)
+        if self.lowers:
+            word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return [t.id for t in self.one(self.space + word if spaced else word)]
+
+
 def ids_of(path: str, texts: pa.Array, end_id: int) -> list[np.ndarray]:
     """Ids of each text with `end_id` after them."""
     ids, offsets = encoder(path).encode(texts)
