@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polyscan.llm import exact_dedup, packing, sentencepieces, token_files
+from polyscan.llm import exact_dedup, languages, packing, sentencepieces, token_files, toxicity
 from polyscan.sources.tables import table
 
 END_ID = 2
@@ -53,3 +53,23 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2(sentencepieces.decoded(F.col("ids"), model), 256).alias("decoded_sha256"),
     )
+
+
+def _fold(folds: int) -> Column:
+    """Fold of a document, from its doc_id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of them; fold 2 of 4 is held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = languages.learn_languages(docs.where(_fold(4) != 2))
+    return languages.predict_languages(docs, model).withColumn("held_out", _fold(4) == 2)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels; fold 0 of 5 is held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(_fold(5) != 0)
+    found = toxicity.toxicity_scores(docs, toxicity.learn_toxicity(docs.join(labels, "doc_id")))
+    return found.withColumns({"held_out": _fold(5) == 0, "predicted": (F.col("score") >= 0.5).cast("int")})
