@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polyscan.llm import exact_dedup, languages, packing, sentencepieces, token_files, toxicity
+from polyscan.llm import exact_dedup, languages, licenses, packing, quality, sentencepieces, token_files, toxicity
 from polyscan.sources.tables import table
 
 END_ID = 2
@@ -73,3 +73,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(_fold(5) != 0)
     found = toxicity.toxicity_scores(docs, toxicity.learn_toxicity(docs.join(labels, "doc_id")))
     return found.withColumns({"held_out": _fold(5) == 0, "predicted": (F.col("score") >= 0.5).cast("int")})
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    return quality.quality_verdicts(table(spark, folder, "documents"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licenses.licence_labels(table(spark, folder, "documents"))
