@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polyscan.llm import exact_dedup, languages, licenses, packing, quality, sentencepieces, token_files, toxicity
+from polyscan.llm import (
+    exact_dedup,
+    languages,
+    licenses,
+    near_dedup,
+    packing,
+    quality,
+    sentencepieces,
+    token_files,
+    toxicity,
+)
 from polyscan.sources.tables import table
 
 END_ID = 2
@@ -83,3 +93,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licenses.licence_labels(table(spark, folder, "documents"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % or more of their three-word shingles."""
+    return near_dedup.near_duplicates(table(spark, folder, "documents"), near_dedup.Forest(words=3, least=85))
