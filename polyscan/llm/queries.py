@@ -15,6 +15,7 @@ from polyscan.llm import (
     packing,
     quality,
     sentencepieces,
+    suffix_dedup,
     token_files,
     toxicity,
 )
@@ -81,7 +82,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from four fifths of the labels; fold 0 of 5 is held out."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(_fold(5) != 0)
-    found = toxicity.toxicity_scores(docs, toxicity.learn_toxicity(docs.join(labels, "doc_id")))
+    found = toxicity.toxicity_scores(docs, toxicity.learn_toxicity(docs, labels))
     return found.withColumns({"held_out": _fold(5) == 0, "predicted": (F.col("score") >= 0.5).cast("int")})
 
 
@@ -98,3 +99,9 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % or more of their three-word shingles."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"), near_dedup.Forest(words=3, least=85))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without its repeated strings of 400 bytes."""
+    left = suffix_dedup.without_repeats(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
