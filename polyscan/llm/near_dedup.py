@@ -33,7 +33,7 @@ class Forest:
     trees: int = 16
     root: int = 3
     depth: int = 6
-    clusters: int = 32  # candidates looked back at in one order
+    back: int = 32  # rows looked back at in one order
 
 
 FEATURES = "doc_id BIGINT, n_shingles BIGINT, set_key BINARY, signature BINARY"
@@ -102,11 +102,12 @@ def _branches(forest: Forest):
     return run
 
 
-def _neighbours(forest: Forest):
+def _neighbours(forest: Forest, first: bool):
     """Task function: candidates among rows in signature order.
 
-    A document is compared with the one before it in each of the last
-    clusters under the same root. Sorting puts the longest common prefixes
+    A document is compared with those before it that have the same root and
+    belong to another cluster. In the first round only the last document of
+    each cluster is looked at, and only the likeliest one taken. Sorting puts the longest common prefixes
     side by side, so crowded regions are searched at a greater depth.
     """
     least = max(0.0, forest.least / 100 - 0.2)
@@ -120,14 +121,16 @@ def _neighbours(forest: Forest):
                 if here != root:
                     root, last = here, OrderedDict()
                 own = np.frombuffer(sketch, np.uint8)
-                if last and not (len(last) == 1 and cluster in last):
-                    names = [x for x in last if x != cluster]
-                    table = np.frombuffer(b"".join(last[x][1] for x in names), np.uint8).reshape(len(names), -1)
+                others = [x for x in last.values() if x[0] != cluster]
+                if others:
+                    table = np.frombuffer(b"".join(x[2] for x in others), np.uint8).reshape(len(others), -1)
                     alike = (table == own).mean(axis=1)
-                    pairs += [(doc, last[names[i]][0]) for i in np.flatnonzero(alike >= least)]
-                last.pop(cluster, None)
-                last[cluster] = doc, sketch
-                if len(last) > forest.clusters:
+                    likely = [alike.argmax()] if first else range(len(others))
+                    pairs += [(doc, others[i][1]) for i in likely if alike[i] >= least]
+                key = cluster if first else doc
+                last.pop(key, None)
+                last[key] = cluster, doc, sketch
+                if len(last) > forest.back:
                     last.popitem(last=False)
             a, b = zip(*pairs, strict=True) if pairs else ((), ())
             yield pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -180,16 +183,19 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     known = stored(texts.withColumnRenamed("doc_id", "doc").join(firsts.select("doc"), "doc").dropDuplicates(["doc"]), "forest-texts")
     stars = stored(confirmed(firsts.where("first < doc").select(F.col("doc").alias("a"), F.col("first").alias("b")), known, forest), "stars")
 
-    clustered = members.join(stars.select(F.col("a").alias("doc"), F.col("b").alias("cluster")), "doc", "left")
-    ordered = (
-        clustered.withColumn("cluster", F.coalesce("cluster", "doc"))
-        .select("root", "deep", "doc", "cluster", "sketch")
-        .repartitionByRange("root", "deep", "doc")
-        .sortWithinPartitions("root", "deep", "doc")
-    )
-    pairs = ordered.mapInArrow(_neighbours(forest), "a BIGINT, b BIGINT")
-    pairs = stored(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "candidates")
-    links = stars.unionByName(confirmed(pairs, known, forest))
+    links = stars
+    for first in (True, False):
+        # Documents that are linked already aren't compared again, so crowded regions thin out from round to round.
+        clusters = stored(components(links).withColumnRenamed("vertex", "doc"), "clusters")
+        ordered = (
+            members.join(clusters, "doc", "left")
+            .select("root", "deep", "doc", F.coalesce("component", "doc").alias("cluster"), "sketch")
+            .repartitionByRange("root", "deep", "doc")
+            .sortWithinPartitions("root", "deep", "doc")
+        )
+        pairs = ordered.mapInArrow(_neighbours(forest, first), "a BIGINT, b BIGINT")
+        pairs = stored(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "candidates")
+        links = stored(links.unionByName(confirmed(pairs, known, forest)), "near-links")
 
     found = components(links).withColumnRenamed("vertex", "doc")
     named = stored(
