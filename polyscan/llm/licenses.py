@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from polyscan.llm.common import stored
+
 # Short phrases that count only word by word.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 # Notices that count if most of their word sequences are found in order.
@@ -67,11 +69,8 @@ def licence_places(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
     # The templates are constants, so their table is small whatever the corpus.
     known = F.broadcast(templates(docs.sparkSession, phrases, notices, by))
     offset = F.floor(F.col("at") / 2) - F.col("place")
-    votes = (
-        rolled.join(known, "gram")
-        .groupBy("doc_id", "template", "label", "exact", "n_grams", offset.alias("start"))
-        .agg(F.collect_set("place").alias("places"))
-    )
+    votes = rolled.join(known, "gram").groupBy("doc_id", "template", "label", "exact", "n_grams", offset.alias("start"))
+    votes = stored(votes.agg(F.collect_set("place").alias("places")), "licence-votes")
     phrase = votes.where(F.col("exact") & (F.size("places") == F.col("n_grams")))
     order = Window.partitionBy("doc_id", "template").orderBy("start")
     apart = F.coalesce((F.col("start") - F.lag("start").over(order) > by.nearby).cast("int"), F.lit(1))
