@@ -40,6 +40,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return rows.join(hot, key).unionByName(cold_rows.join(groups.where(~is_hot), key))
 
 
+def chosen_texts(docs: DataFrame, labels: DataFrame, column: str, most: int, most_chars: int = 200_000) -> list:
+    """Texts of at most `most` labelled documents, chosen by a hash of doc_id: rows of doc_id, text and `column`.
+
+    Only ids are sorted, and then broadcast; texts over `most_chars` aren't
+    fetched, which bounds what reaches the driver.
+    """
+    ids = labels.select("doc_id", column).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    fit = docs.select("doc_id", "text").where(F.length("text").between(1, most_chars))
+    return fit.join(F.broadcast(ids), "doc_id").collect()
+
+
 def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about `limit` bytes of text, or one longer text."""
     for batch in batches:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polyscan.llm.common import bytes_of, offsets_of, text_batches
+from polyscan.llm.common import bytes_of, chosen_texts, offsets_of, text_batches
 from polyscan.llm.grams import gram_buckets
 
 ORDERS = (2, 3, 4)
@@ -103,15 +103,10 @@ def train(texts: list[str], labels: list[str], size: int = 16, epochs: int = 6,
     return model
 
 
-def training_rows(docs: DataFrame, column: str, most: int, most_chars: int = 200_000) -> list:
-    """At most `most` labelled rows with text, chosen by a hash of doc_id; longer texts aren't used for training."""
-    fit = docs.where(F.col(column).isNotNull() & F.length("text").between(1, most_chars))
-    return fit.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("text", column).collect()
-
-
 def learn_languages(labelled: DataFrame, most: int = 4000) -> LanguageModel | None:
     """Fit a model on up to `most` rows of `labelled` (doc_id, text, lang); None if there are none."""
-    rows = training_rows(labelled, "lang", most)
+    rows = chosen_texts(labelled, labelled.where(F.col("lang").isNotNull()), "lang", most)
+    rows.sort(key=lambda r: (r.doc_id, r.text))
     return train([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polyscan.llm.common import bytes_of, text_batches
+from polyscan.llm.common import bytes_of, chosen_texts, text_batches
 from polyscan.llm.grams import gram_buckets
 
 ORDERS = (4, 5)
@@ -169,16 +170,13 @@ class ExampleIndex:
         return 1 / (1 + np.exp(-(self.slope * votes + self.shift))), evidence
 
 
-def learn_toxicity(labelled: DataFrame, most: int = 3000, most_chars: int = 200_000) -> ExampleIndex | None:
-    """Index up to `most` toxic and `2 * most` other rows of `labelled` (doc_id, text, toxic).
-
-    Rows are chosen by a hash of doc_id; longer texts aren't used as examples. None without rows.
-    """
-    fit = labelled.where(F.col("toxic").isin(0, 1) & F.length("text").between(1, most_chars)).select("doc_id", "text", "toxic")
+def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 3000) -> ExampleIndex | None:
+    """Index the texts of up to `most` toxic and `2 * most` other rows of `labels` (doc_id, toxic); None without any."""
     rows = []
     for label, limit in ((1, most), (0, 2 * most)):
-        rows += fit.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).collect()
-    rows.sort(key=lambda r: (hash(r.doc_id), r.doc_id))
+        rows += chosen_texts(docs, labels.where(F.col("toxic") == label), "toxic", limit)
+    # An order that has nothing to do with the label, as every fifth example is kept back once.
+    rows.sort(key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.text))
     return ExampleIndex([r.doc_id for r in rows], [r.text for r in rows], [r.toxic for r in rows]) if rows else None
 
 
