@@ -127,23 +127,38 @@ def shard_repeats(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndar
     return at[np.isin(hashes, known)]
 
 
-def _repeats(length: int):
-    """Task function: spans of the strings that a shard holds twice or more."""
+def _repeats(length: int, most: int = 1 << 20):
+    """Task function: spans of the strings that a shard holds twice or more.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [x for x in batches if x.num_rows]
-        if not parts:
-            return
-        rows = pa.Table.from_batches(parts)
-        data, offsets = bytes_of(rows["bytes"].cast(pa.large_binary()).combine_chunks())
+    Rows come in order of their anchor. Whole anchors are taken together
+    until they hold `most` bytes, which bounds the memory of a task.
+    """
+
+    def spans(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        data, offsets = bytes_of(rows["bytes"].combine_chunks())
         found = shard_repeats(data, offsets, length)
-        if not len(found):
-            return
-        first, last = runs(found)  # starts in different texts are never neighbours
-        part = np.searchsorted(offsets, first, "right") - 1
-        start = rows["start"].to_numpy()[part] + first - offsets[part]
-        doc = rows["doc_id"].combine_chunks().take(pa.array(part))
-        yield pa.record_batch([doc, pa.array(start), pa.array(start + last - first + length)], ["doc_id", "start", "stop"])
+        if len(found):
+            first, last = runs(found)  # starts in different texts are never neighbours
+            part = np.searchsorted(offsets, first, "right") - 1
+            start = rows["start"].to_numpy()[part] + first - offsets[part]
+            doc = rows["doc_id"].combine_chunks().take(pa.array(part))
+            yield pa.record_batch([doc, pa.array(start), pa.array(start + last - first + length)], ["doc_id", "start", "stop"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in text_batches(batches, "bytes", most):
+            anchors = batch["anchor"].to_numpy()
+            # What belongs to the last anchor may go on in the next batch.
+            edge = int(np.searchsorted(anchors, anchors[-1]))
+            if size + batch.nbytes >= most and (edge or held and held[-1]["anchor"][-1].as_py() != anchors[0]):
+                yield from spans([*held, batch.slice(0, edge)])
+                held, size = [], 0
+                batch = batch.slice(edge)
+            held.append(batch)
+            size += batch.nbytes
+        if held:
+            yield from spans(held)
 
     return run
 
@@ -170,7 +185,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         F.collect_list(F.struct("anchor", F.col("one.start").alias("start"), F.col("one.starts").alias("starts"))).alias("parts")
     )
     cut = docs.join(by_doc, "doc_id").mapInArrow(_cut(length), "anchor BIGINT, doc_id BIGINT, start BIGINT, bytes BINARY")
-    shards = stored(cut, "shard-texts").repartition("anchor")
+    shards = stored(cut, "shard-texts").repartition("anchor").sortWithinPartitions("anchor")
     return spans.unionByName(shards.mapInArrow(_repeats(length), SPANS))
 
 
