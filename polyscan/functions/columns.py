@@ -44,5 +44,7 @@ def normalised_op(op: Column) -> Column:
 
 
 def choose2(n: Column) -> Column:
-    """n * (n - 1) / 2 as BIGINT."""
-    return (n * (n - 1) / 2).cast("bigint")
+    """n * (n - 1) / 2 as BIGINT, exact wherever it fits, for n of 0 or more."""
+    n = n.cast("bigint")
+    even = n % 2 == 0
+    return F.when(even, F.shiftright(n, 1) * (n - 1)).otherwise(n * F.shiftright(n - 1, 1))

@@ -34,7 +34,7 @@ def local_clustering(edges: DataFrame) -> DataFrame:
         F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"),
     )
     coefficient = F.when(
-        F.col("degree") >= 2, F.col("triangles").cast("double") / choose2(F.col("degree")).cast("double")
+        F.col("degree") >= 2, 2 * F.col("triangles").cast("double") / (F.col("degree").cast("double") * (F.col("degree") - 1))
     ).otherwise(F.lit(0.0))
     return joined.withColumn("coefficient", coefficient)
 

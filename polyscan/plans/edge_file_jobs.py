@@ -35,7 +35,7 @@ def _simple(spark: SparkSession, folder: str) -> DataFrame:
 def write_quarantine(lines: DataFrame, path: str, lenient: bool = False) -> DataFrame:
     """Write the lines a rule rejects (line_no, value) as a new Parquet table."""
     rejected = classify_lines(lines, lenient=lenient).where(F.col("status") == BAD).select("line_no", "value")
-    rejected.write.mode("errorifexists").parquet(path)
+    write_replacing(rejected, path)
     return lines.sparkSession.read.parquet(path)
 
 

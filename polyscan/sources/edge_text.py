@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 DEFAULT_PATTERN = r"^([+-]?[0-9]+) ([+-]?[0-9]+)( |$)"
 LENIENT_PATTERN = r"^\s*([+-]?[0-9]+)\s+([+-]?[0-9]+)(\s|$)"
 # Lines the lenient rule skips: empty, only white space, or a `#` comment.
-SKIP_PATTERN = r"^\s*(#.*)?$"
+SKIP_PATTERN = r"^\s*(#|$)"
 
 GOOD, SKIPPED, BAD = "good", "skipped", "bad"
 

@@ -57,28 +57,40 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def write_replacing(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write `df` as Parquet at `path`, replacing what is there only on success.
 
-    The result is first computed into a staging folder next to the target.
-    Only once that job has succeeded is the target overwritten, by copying
-    the staged files; if the computation fails, the old table is untouched.
-    Returns the table as read back from `path`.
+    The result is computed into a staging folder next to the target. Then the
+    old table is renamed, and the staged one takes its name; if that fails,
+    the old table gets its name back. It stays beside the new one, as
+    `<path>.replaced-<id>`, for its owner to delete. Returns the new table.
     """
-    spark = df.sparkSession
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    spark, target, run = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex
+    staging, old = f"{target}.staging-{run}", f"{target}.replaced-{run}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     try:
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
-        staged = spark.read.parquet(staging)
-        out = staged.write.mode("overwrite")
-        if partition_by:
-            out = out.partitionBy(*partition_by)
-        out.parquet(path)
-    finally:
+        replaced = path_exists(spark, target)
+        if replaced:
+            _rename(spark, target, old)
+        try:
+            _rename(spark, staging, target)
+        except Exception:
+            if replaced:
+                _rename(spark, old, target)
+            raise
+    except Exception:
         _remove_own(spark, staging)
+        raise
     return spark.read.parquet(path)
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    jvm = spark.sparkContext._jvm
+    a, b = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    if not a.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(a, b):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created in the same run."""
     jvm = spark.sparkContext._jvm
