@@ -33,9 +33,8 @@ class ExampleIndex:
 
     def __init__(self, ids: list[int], texts: list[str], labels: list[int], terms: int = 1024):
         labelled = np.array(labels, float)
-        bags = [self._bag(x) for x in texts]
-        self._choose_terms(bags, labelled, terms)
-        vectors = [self._vector(places, counts) for places, counts in bags]
+        self._choose_terms(texts, labelled, terms)
+        vectors = [self._vector(*self._bag(x)) for x in texts]  # bags are made twice, as all together are large
         held = np.arange(len(ids)) % 5 == 4
         self._build(vectors, np.flatnonzero(~held), ids, labelled)
         self.slope, self.shift = 1.0, 0.0
@@ -49,12 +48,14 @@ class ExampleIndex:
         places = np.concatenate([gram_buckets(data, np.array([0, len(data)]), order, BITS) for order in ORDERS])
         return np.unique(places[places > 0], return_counts=True)
 
-    def _choose_terms(self, bags: list, labels: np.ndarray, most: int) -> None:
+    def _choose_terms(self, texts: list[str], labels: np.ndarray, most: int) -> None:
         """Keep the subwords that are most clearly over twice as common with label 1, by a likelihood ratio test."""
-        seen = np.zeros((2, 1 << BITS))
-        for (places, _), label in zip(bags, labels, strict=True):
-            seen[int(label), places] += 1
+        counted = np.zeros((2, 1 << BITS), np.int32)
+        for text, label in zip(texts, labels, strict=True):
+            counted[int(label), self._bag(text)[0]] += 1
         size = np.array([(labels == 0).sum(), (labels == 1).sum()], float)[:, None]
+        common = np.flatnonzero(counted.sum(axis=0) >= 5)  # rarer ones can't be significant
+        seen = counted[:, common].astype(float)
         total = seen.sum(axis=0)
 
         def part(found: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -66,7 +67,7 @@ class ExampleIndex:
         chosen = np.argsort(-ratio, kind="stable")[:most]
         chosen = np.sort(chosen[ratio[chosen] > SIGNIFICANT])
         self.numbers = np.full(1 << BITS, -1, np.int16)
-        self.numbers[chosen] = np.arange(len(chosen))
+        self.numbers[common[chosen]] = np.arange(len(chosen))
         self.idf = np.log((1 + size.sum()) / (1 + total[chosen])) + 1
 
     def _vector(self, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
