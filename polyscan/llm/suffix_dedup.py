@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -110,19 +109,16 @@ def shard_repeats(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndar
     chosen = np.sort(at[order[(before & ~again) | second]])
     if not len(chosen):
         return chosen
-    text, places, froms = array("H"), [], []
-    edges = offsets[np.searchsorted(offsets, chosen, "right")]
-    for end in np.unique(edges):
-        for first, last in zip(*runs(chosen[edges == end]), strict=True):
-            places.append(len(text))
-            froms.append(first)
-            text.extend((data[first : last + length].astype(np.uint16) + 2).tolist())
-            text.append(1)
-    text.append(0)
-    found = np.array(repeated_starts(text, length), np.int64)
+    first, last = runs(chosen)  # starts in different texts are never neighbours
+    sizes = last - first + length + 1  # with a separator
+    places = np.cumsum(sizes) - sizes
+    source = np.arange(sizes.sum()) + np.repeat(first - places, sizes)
+    text = np.append(data[np.minimum(source, len(data) - 1)].astype(np.int16) + 2, 0).astype(np.int16)
+    text[places + sizes - 1] = 1
+    found = repeated_starts(text, length)
     part = np.searchsorted(places, found, "right") - 1
-    inside = found + length < np.append(places[1:], len(text) - 1)[part]  # not across a separator
-    sure = np.array(froms)[part[inside]] + found[inside] - np.array(places)[part[inside]]
+    inside = found + length < (places + sizes)[part]  # not across a separator
+    sure = (first - places)[part[inside]] + found[inside]
     known = np.unique(hashes[np.searchsorted(at, sure)])
     return at[np.isin(hashes, known)]
 

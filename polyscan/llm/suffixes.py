@@ -1,159 +1,195 @@
-"""Suffix order with common-prefix values, by induced sorting whose queues lie on disk."""
+"""Suffix order with common-prefix values, by induced sorting whose queues lie on disk.
+
+Queues are filled and read in blocks, so numpy does the work on many suffixes at once.
+"""
 
 from __future__ import annotations
 
 import tempfile
-from array import array
-from bisect import bisect_right
 from collections.abc import Iterator
 
-CHUNK = 1 << 15
+import numpy as np
+
+from polyscan.llm.spans import mix, prefix_sums, span_hashes
+
+CHUNK = 1 << 16
+IN_MEMORY = 1 << 10
+
+Block = tuple[np.ndarray, np.ndarray]
 
 
 class DiskQueue:
-    """Pairs of numbers in arrival order; full chunks are moved to a temporary file.
+    """Suffix starts and common prefixes in arrival order; all but small blocks lie in a temporary file.
 
     Can be read while it grows, and backwards once it is complete.
     """
 
     def __init__(self, file):
-        self.file, self.places, self.tail = file, [], array("q")
-
-    def push(self, first: int, second: int) -> None:
-        self.tail.append(first)
-        self.tail.append(second)
-        if len(self.tail) == 2 * CHUNK:
-            self.places.append(self.file.seek(0, 2))
-            self.tail.tofile(self.file)
-            self.tail = array("q")
-
-    def _chunk(self, i: int) -> array:
-        if i == len(self.places):
-            return self.tail
-        out = array("q")
-        self.file.seek(self.places[i])
-        out.fromfile(self.file, 2 * CHUNK)
-        return out
-
-    def __iter__(self) -> Iterator[tuple[int, int]]:
-        chunk = at = 0
-        while True:
-            values = self._chunk(chunk)
-            while at < len(values):
-                yield values[at], values[at + 1]
-                at += 2
-            if len(values) < 2 * CHUNK and chunk == len(self.places):
-                return
-            chunk, at = chunk + 1, 0
-
-    def backwards(self) -> Iterator[tuple[int, int]]:
-        for chunk in range(len(self.places), -1, -1):
-            values = self._chunk(chunk)
-            for at in range(len(values) - 2, -2, -2):
-                yield values[at], values[at + 1]
-
-
-class Lowest:
-    """Smallest common prefix since a queue last got a suffix."""
-
-    def __init__(self):
-        self.now, self.times, self.values, self.last = 0, [], [], {}
-
-    def add(self, value: int) -> None:
-        self.now += 1
-        while self.values and self.values[-1] >= value:
-            self.values.pop()
-            self.times.pop()
-        self.times.append(self.now)
-        self.values.append(value)
-
-    def since_push(self, queue: int) -> int:
-        """Common prefix of the current suffix and the one that last fed this queue; -1 for the first."""
-        before = self.last.get(queue)
-        self.last[queue] = self.now
-        return -1 if before is None else self.values[bisect_right(self.times, before)]
-
-
-def suffix_order(text: array, limit: int) -> Iterator[tuple[int, int]]:
-    """Suffixes of `text` from the largest to the smallest: start, and characters shared with the one before.
-
-    Common prefixes count up to `limit`. The text ends with a 0 that stands
-    nowhere else. Suffixes smaller than their right neighbour and preceded by
-    a larger one are sorted first, by the names of the pieces between them
-    and, while names repeat, by the order of the text of names. All others
-    follow from these in two passes over queues, one per first character.
+        self.file, self.blocks, self.tail, self.held = file, [], [], 0
+
+    def push(self, starts: np.ndarray, shared: np.ndarray) -> None:
+        self.tail.append(np.stack([starts, shared]))
+        self.held += len(starts)
+        if self.held >= CHUNK:
+            self._close_block()
+
+    def _close_block(self) -> None:
+        block = np.concatenate(self.tail, axis=1)
+        if self.held > IN_MEMORY:
+            place = self.file.seek(0, 2)
+            self.file.write(block.tobytes())
+            block = place, self.held
+        self.blocks.append(block)
+        self.tail, self.held = [], 0
+
+    def _block(self, i: int) -> Block:
+        block = self.blocks[i]
+        if isinstance(block, tuple):
+            self.file.seek(block[0])
+            block = np.frombuffer(self.file.read(16 * block[1]), np.int64).reshape(2, -1)
+        return block[0], block[1]
+
+    def __iter__(self) -> Iterator[Block]:
+        i = 0
+        while self.tail or i < len(self.blocks):
+            if i == len(self.blocks):
+                self._close_block()
+            yield self._block(i)
+            i += 1
+
+    def backwards(self) -> Iterator[Block]:
+        for i in range(len(self.blocks) - 1, -1, -1):
+            starts, shared = self._block(i)
+            yield starts[::-1], shared[::-1]
+
+
+class Inducer:
+    """Sorts suffixes by the order of those one character shorter: a queue per first character."""
+
+    def __init__(self, text: np.ndarray, wanted: np.ndarray, limit: int, file):
+        self.text, self.limit = text, limit
+        self.before = np.append(False, wanted[:-1])  # whether the suffix one character longer is wanted
+        self.queues = [DiskQueue(file) for _ in range(int(text.max()) + 1)]
+        # Smallest common prefix since a queue last got a suffix; -1 before its first.
+        self.since = np.full(len(self.queues), -1)
+
+    def feed(self, starts: np.ndarray, shared: np.ndarray) -> None:
+        """Take the next suffixes in order, with the characters each shares with the one before it."""
+        at = np.flatnonzero(self.before[starts])
+        lowest = np.minimum(self.since, shared.min())
+        if len(at):
+            longer = starts[at] - 1
+            symbols = self.text[longer]
+            order = np.argsort(symbols, kind="stable")
+            at, longer, symbols = at[order], longer[order], symbols[order]
+            padded = np.append(shared, self.limit)
+            new = np.append(True, symbols[1:] != symbols[:-1])
+            froms = np.where(new, 0, np.append(0, at[:-1] + 1))
+            common = np.minimum.reduceat(padded, np.stack([froms, at + 1], axis=1).ravel())[::2]
+            common[new] = np.minimum(common[new], self.since[symbols[new]])
+            common = np.minimum(common + 1, self.limit)
+            first = np.flatnonzero(new)
+            ends = np.append(first[1:], len(at))
+            lowest[symbols[first]] = np.minimum.accumulate(padded[::-1])[::-1][at[ends - 1] + 1]
+            for symbol, a, b in zip(symbols[first].tolist(), first.tolist(), ends.tolist(), strict=True):
+                self.queues[symbol].push(longer[a:b], common[a:b])
+        self.since = lowest
+
+
+def induced(text: np.ndarray, small: np.ndarray, run: np.ndarray, seeds: np.ndarray, shared: np.ndarray, limit: int) -> Iterator[Block]:
+    """All suffixes from the largest to the smallest, given the order of the seeds.
+
+    `small` marks suffixes smaller than the next one, `run` counts equal
+    characters from each place. A suffix of either kind that starts with the
+    same character shares just the shorter run with one of the other kind.
     """
-    n = len(text)
-    small = bytearray(n)  # 1 where the suffix is smaller than the next one
-    small[n - 1] = 1
-    for i in range(n - 2, -1, -1):
-        small[i] = text[i] < text[i + 1] or text[i] == text[i + 1] and small[i + 1]
-    seeds = [i for i in range(1, n) if small[i] and not small[i - 1]]
-
-    def common(a: int, b: int) -> int:
-        low, high = 0, 8
-        while low < limit and text[a + low : a + high] == text[b + low : b + high]:
-            low, high = high, 2 * high
-        while low < limit and text[a + low] == text[b + low]:
-            low += 1
-        return min(low, limit)
-
-    if len(seeds) > 1:
-        ends = [*seeds[1:], n - 1]
-        typed = array("q", (2 * c + s for c, s in zip(text, small, strict=True)))
-        pieces = [typed[a : b + 1] for a, b in zip(seeds, ends, strict=True)]
-        order = sorted(range(len(seeds)), key=pieces.__getitem__)
-        names, name = array("q", bytes(8 * len(seeds))), 0
-        for before, i in zip([order[0], *order], order, strict=False):
-            name += pieces[i] != pieces[before]
-            names[i] = name
-        del pieces, typed
-        if name + 1 < len(seeds):
-            order = [i for i, _ in suffix_order(names, 1)][::-1]
-        seeds = [seeds[i] for i in order]
-
+    symbols = np.unique(text).tolist()
+    lows, highs = (np.searchsorted(text[seeds], symbols, side) for side in ("left", "right"))
     with tempfile.TemporaryFile() as file:
-        symbols = sorted(set(text))
-        large = {c: DiskQueue(file) for c in symbols}
-        at, previous, lowest = 0, None, Lowest()
-
-        def feed(queues: dict, i: int, shared: int) -> None:
-            lowest.add(shared)
-            if i and bool(small[i - 1]) == (queues is not large):
-                queues[text[i - 1]].push(i - 1, min(limit, 1 + lowest.since_push(text[i - 1])))
-
-        for c in symbols:
-            for i, shared in large[c]:
-                feed(large, i, shared)
-                previous = i
-            while at < len(seeds) and text[seeds[at]] == c:
-                i = seeds[at]
-                feed(large, i, 0 if previous is None or text[previous] != c else common(previous, i))
-                previous, at = i, at + 1
-
-        smaller = {c: DiskQueue(file) for c in symbols}
-        smaller[0].push(n - 1, 0)
-        lowest = Lowest()
-        for c in reversed(symbols):
+        rising = Inducer(text, ~small, limit, file)
+        for symbol, low, high in zip(symbols, lows, highs, strict=True):
+            last = None
+            for starts, common in rising.queues[symbol]:
+                rising.feed(starts, common)
+                last = starts[-1]
+            if low < high:
+                common = shared[low:high].copy()
+                common[0] = 0 if last is None else min(run[last], run[seeds[low]], limit)
+                rising.feed(seeds[low:high], common)
+
+        falling = Inducer(text, small, limit, file)
+        falling.queues[0].push(np.array([len(text) - 1]), np.array([0]))
+        for symbol in reversed(symbols):
             last = None
-            for i, shared in smaller[c]:
-                feed(smaller, i, shared)
-                yield i, shared
-                last = i
-            shared = None
-            for i, next_shared in large[c].backwards():
-                if shared is None:
-                    shared = 0 if last is None else common(last, i)
-                feed(smaller, i, shared)
-                yield i, shared
-                shared = next_shared
-
-
-def repeated_starts(text: array, length: int) -> list[int]:
+            for starts, common in falling.queues[symbol]:
+                falling.feed(starts, common)
+                yield starts, common
+                last = starts[-1]
+            following = None
+            for starts, common in rising.queues[symbol].backwards():
+                if following is None:
+                    following = 0 if last is None else min(run[last], run[starts[0]], limit)
+                turned = np.append(following, common[:-1])
+                falling.feed(starts, turned)
+                yield starts, turned
+                following = common[-1]
+
+
+def order_of_names(names: np.ndarray) -> np.ndarray:
+    """Order of the suffixes of a text of names, by doubling the length they are compared on."""
+    step = 1
+    while names.max() + 1 < len(names):
+        following = np.zeros(len(names), np.int64)
+        following[:-step] = names[step:] + 1
+        names = np.unique(names * (len(names) + 1) + following, return_inverse=True)[1]
+        step *= 2
+    return np.argsort(names, kind="stable")
+
+
+def suffix_order(text: np.ndarray, limit: int) -> Iterator[Block]:
+    """Suffixes of `text` from the largest to the smallest: starts, and characters shared with the one before.
+
+    Common prefixes count up to `limit` characters. The text is of small whole
+    numbers and ends with a 0 that stands nowhere else. Suffixes
+    smaller than their right neighbour and preceded by a larger one are
+    sorted first: inducing from them in any order sorts the pieces between
+    them, whose names then give their own order. All others follow from it.
+    """
+    n = len(text)
+    if n == 1:
+        yield np.array([0]), np.array([0])
+        return
+    turns = np.append(np.flatnonzero(text[1:] != text[:-1]), n - 1)
+    turn = turns[np.searchsorted(turns, np.arange(n))]
+    small = np.append(text[turn[:-1]] < text[turn[:-1] + 1], True)
+    run = turn - np.arange(n) + 1
+    seeds = np.flatnonzero(small[1:] & ~small[:-1]) + 1
+    sums = prefix_sums(mix(text.astype(np.uint64) + np.uint64(1)))
+
+    rough = seeds[np.argsort(text[seeds], kind="stable")]
+    is_seed = np.zeros(n, bool)
+    is_seed[seeds] = True
+    found = np.concatenate([s[is_seed[s]] for s, _ in induced(text, small, run, rough, np.zeros(len(seeds), np.int64), limit)])[::-1]
+    number = np.searchsorted(seeds, found)
+    pieces = span_hashes(sums, found, np.append(seeds[1:], n - 1)[number] + 1)
+    names = np.empty(len(seeds), np.int64)
+    names[number] = np.cumsum(np.append(False, pieces[1:] != pieces[:-1]))
+    seeds = seeds[order_of_names(names)]
+
+    shared = np.zeros(len(seeds), np.int64)
+    for step in (1 << b for b in range(limit.bit_length() - 1, -1, -1)):
+        a, b = seeds[:-1] + shared[1:], seeds[1:] + shared[1:]
+        fits = np.flatnonzero(np.maximum(a, b) + step <= n)
+        same = span_hashes(sums, a[fits], a[fits] + step) == span_hashes(sums, b[fits], b[fits] + step)
+        shared[1 + fits[same]] += step
+    yield from induced(text, small, run, seeds, np.minimum(shared, limit), limit)
+
+
+def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
     """Starts of all strings of `length` characters that the text holds twice or more."""
-    found, previous = set(), 0
-    for i, shared in suffix_order(text, length):
-        if shared >= length:
-            found.update((previous, i))
-        previous = i
-    return sorted(found)
+    found, previous = [], np.zeros(1, np.int64)
+    for starts, shared in suffix_order(text, length):
+        again = shared >= length
+        found += [starts[again], np.append(previous, starts[:-1])[again]]
+        previous = starts[-1:]
+    return np.unique(np.concatenate(found))

@@ -6,8 +6,8 @@ import hashlib
 import os
 import random
 import re
-from array import array
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -143,7 +143,10 @@ def test_toxicity_by_nearest_examples(spark):
 def test_suffix_order(letters):
     for _ in range(100):
         t = [pick.randint(1, letters) for _ in range(pick.randint(0, 50))] + [0]
-        assert [i for i, _ in suffix_order(array("H", t), 5)] == sorted(range(len(t)), key=lambda i: t[i:], reverse=True)
+        order = sorted(range(len(t)), key=lambda i: t[i:], reverse=True)
+        shared = [0] + [min(5, len(os.path.commonprefix([t[a:], t[b:]]))) for a, b in pairwise(order)]
+        found = [(i, n) for starts, common in suffix_order(np.array(t, np.int16), 5) for i, n in zip(starts, common, strict=True)]
+        assert found == list(zip(order, shared, strict=True))
 
 
 def test_repeated_strings_are_removed(docs):
