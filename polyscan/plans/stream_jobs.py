@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from polyscan.operators.triangles import triangles
-from polyscan.sources.tables import fresh_path, table
+from polyscan.sources.tables import fresh_path, path_exists, table
 from polyscan.streaming import events as ev
 from polyscan.streaming import graph_state as gs
+from polyscan.streaming import live_counts
 
 # Edges first added on or after this instant are "new" for the triangle delta.
 DELTA_CUTOFF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -39,10 +41,8 @@ def edge_stream_ingest(spark: SparkSession, folder: str, path: str | None = None
 
 
 def current_edges_upsert(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Merge events into the stored per-pair state; return the current edges."""
-    target = path or fresh_path(spark, "pair_state")
-    state = gs.merge_pair_state(_events(spark, folder), target)
-    return gs.current_edges(state)
+    """Merge events into the stored table of current edges and return it."""
+    return gs.merge_current_edges(_events(spark, folder), path or fresh_path(spark, "current_edges"))
 
 
 def current_graph_triangles(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,10 +67,28 @@ def stream_daily_triangle_closures(spark: SparkSession, folder: str, path: str |
 
 
 def incremental_triangle_delta(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Triangles using an edge first added on or after the cutoff, merged into a stored table."""
+    """Triangles using an edge first added on or after the cutoff, merged into a stored table.
+
+    Where the table doesn't exist yet, it first gets the triangles of older edges.
+    """
     target = path or fresh_path(spark, "triangle_table")
-    delta = gs.triangles_since(gs.first_added(_events(spark, folder)), DELTA_CUTOFF)
-    return gs.merge_new_triangles(delta, target)
+    pairs = gs.first_added(_events(spark, folder))
+    if not path_exists(spark, target):
+        triangles(pairs.where(F.col("first_added") < F.lit(DELTA_CUTOFF)), clean=False).write.parquet(target)
+    return gs.merge_new_triangles(gs.triangles_since(pairs, DELTA_CUTOFF), target)
+
+
+def stream_current_triangles(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Edges and triangles of the current graph after each of two deliveries of events.
+
+    The stream stops after the first and resumes from its checkpoint for the second.
+    """
+    target = path or fresh_path(spark, "current_counts")
+    found = []
+    for source in ("edge_stream[.]parquet", "edge_stream{,_later}[.]parquet"):
+        counts = live_counts.stream_counts(spark, f"{folder.rstrip('/')}/{source}", target).first()
+        found.append((len(found) + 1, counts.edges, counts.triangles))
+    return spark.createDataFrame(found, "delivery INT, edges BIGINT, triangles BIGINT")
 
 
 def stream_event_quality(spark: SparkSession, folder: str) -> DataFrame:

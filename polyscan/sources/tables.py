@@ -79,7 +79,7 @@ def write_replacing(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
                 _rename(spark, old, target)
             raise
     except Exception:
-        _remove_own(spark, staging)
+        remove_own(spark, staging)
         raise
     return spark.read.parquet(path)
 
@@ -91,8 +91,8 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same run."""
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself created in the same run."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from polyscan.functions.columns import normalised_op, utc_day
-from polyscan.sources.tables import path_exists
 
 EVENT_SCHEMA = (
     "event_id BIGINT, event_time TIMESTAMP, ingest_time TIMESTAMP, src BIGINT, dst BIGINT, op STRING"
@@ -66,81 +66,39 @@ def read_event_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
-def run_to_end(stream: DataFrame, batch_fn, checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything available now through `batch_fn`, then stop.
+def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything available now, then stop.
 
     Progress is kept in `checkpoint`, so a stopped or failed run resumes
     where it left off.
     """
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(batch_fn)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise error
-
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
-def _batch_done(spark: SparkSession, table: str, batch_id: int) -> bool:
-    return path_exists(spark, f"{table.rstrip('/')}/batch_id={batch_id}")
 
+def append_stream(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Append a stream to a Parquet table up to its present end, and return the table.
 
-def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Append one micro-batch as partition batch_id=<id>, once.
-
-    A batch replayed after a failure finds its partition and writes
-    nothing, so the table never holds a batch twice.
+    Spark's file sink lists the files of each finished micro-batch in the
+    table itself. Readers follow that list, so a batch that was cut off
+    leaves nothing behind and a replayed one isn't held twice.
     """
-    spark = df.sparkSession
-    if _batch_done(spark, table, batch_id):
-        return
-    df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(table)
+    run_to_end(stream.writeStream.format("parquet").option("path", table), checkpoint)
+    return stream.sparkSession.read.schema(stream.schema).parquet(table)
 
 
 def ingest_events(spark: SparkSession, source: str, events_table: str, quarantine_table: str,
-                  checkpoint: str, redelivery_days: int = 1) -> DataFrame:
-    """Stream events into an append-only table, deduplicated by event_id.
-
-    Invalid rows go to `quarantine_table`. Within a micro-batch, copies
-    collapse to the earliest ingest_time; across batches, events already
-    stored are skipped by an anti join that reads only the ingest-day
-    partitions from `redelivery_days` before the batch onwards. Late rows
-    are kept however late their event_time, since nothing is dropped by
-    event time. A replayed batch writes nothing new: its invalid rows are
-    recorded under its batch id and its events are already stored.
+                  checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream events into append-only tables and return one row per valid event.
+
+    Valid rows go to `events_table` as delivered, invalid ones to
+    `quarantine_table`. Copies of an event may arrive in any batch, in any
+    order and however late: they meet when the table is read, where the
+    earliest ingest_time counts. Nothing is dropped by time.
     """
-    stream = read_event_stream(spark, source)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        marked = with_validity(batch)
-        append_batch(marked.where(~F.col("valid")).drop("valid", "op_norm"), quarantine_table, batch_id)
-        # Used twice (day bound, then write); kept for the batch, recomputed from the batch if lost.
-        fresh = distinct_events(batch).withColumn("ingest_day", utc_day(F.col("first_ingest"))).persist()
-        try:
-            earliest = fresh.agg(F.min("ingest_day")).first()[0]
-            if earliest is None:
-                return
-            new = fresh
-            if path_exists(spark, events_table):
-                stored = spark.read.parquet(events_table).where(
-                    F.col("ingest_day") >= F.date_sub(F.lit(earliest), redelivery_days)
-                )
-                new = fresh.join(stored.select("event_id"), "event_id", "left_anti")
-            new.write.mode("append").partitionBy("ingest_day").parquet(events_table)
-        finally:
-            fresh.unpersist()
-
-    run_to_end(stream, handle, checkpoint)
-    columns = ("event_id", "event_time", "src", "dst", "op", "first_ingest")
-    if not path_exists(spark, events_table):
-        return spark.createDataFrame(
-            [], "event_id BIGINT, event_time TIMESTAMP, src BIGINT, dst BIGINT, op STRING, first_ingest TIMESTAMP"
-        )
-    return spark.read.parquet(events_table).select(*columns)
+    stream = read_event_stream(spark, source, max_files_per_trigger)
+    valid = is_valid()
+    append_stream(stream.where(~valid), quarantine_table, f"{checkpoint}/quarantine")
+    return distinct_events(append_stream(stream.where(valid), events_table, f"{checkpoint}/events"))
 
 
 def stream_quality(events: DataFrame) -> DataFrame:

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from polyscan.functions.columns import utc_day
 from polyscan.operators.triangles import triangles
 from polyscan.sources.tables import ensure_checkpoint_dir, path_exists, write_replacing
-from polyscan.streaming.events import append_batch, pair_columns, read_event_stream, run_to_end, with_validity
-
+from polyscan.streaming.events import append_stream, pair_columns, read_event_stream, with_validity
 
 
 def _latest_first():
@@ -64,6 +63,15 @@ def merge_pair_state(events: DataFrame, state_table: str) -> DataFrame:
     return write_replacing(fresh, state_table)
 
 
+def merge_current_edges(events: DataFrame, folder: str) -> DataFrame:
+    """Merge new events into the edge table `<folder>/edges` and return it: (src, dst, since).
+
+    Added pairs appear in it and removed ones disappear. `<folder>/pairs`
+    keeps each pair's latest event, against which later merges are judged.
+    """
+    return write_replacing(current_edges(merge_pair_state(events, f"{folder}/pairs")), f"{folder}/edges")
+
+
 def first_added(events: DataFrame) -> DataFrame:
     """(src, dst, first_added): earliest event_time among each pair's valid adds."""
     adds = with_validity(events).where(F.col("valid") & (F.col("op_norm") == "add"))
@@ -84,42 +92,19 @@ def triangles_with_closing_time(pairs: DataFrame, time_col: str = "first_added")
 
 
 def stream_first_added(spark: SparkSession, source: str, log_table: str, checkpoint: str,
-                       lateness_hours: int | None = None) -> DataFrame:
-    """Stream valid adds into a log of per-batch first-add times; return (src, dst, first_added).
-
-    Without a lateness bound every add counts, whenever it arrives; each
-    micro-batch appends its own per-pair minimum (no streaming state).
-    With `lateness_hours`, only adds whose copy arrived within that many
-    hours of event_time count, and a watermark of the same length bounds
-    the per-day state of the streaming aggregation. Batches are appended
-    once per batch id, so a restart from the checkpoint neither loses nor
-    repeats input, and the minimum over the log is the answer either way.
+                       lateness_hours: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream valid adds into an append-only log; return (src, dst, first_added).
+
+    With `lateness_hours`, only rows that arrived within that many hours of
+    their event_time count. The rule looks at each row alone, so neither the
+    order of files nor the size of batches matters.
     """
-    stream = with_validity(read_event_stream(spark, source))
+    stream = with_validity(read_event_stream(spark, source, max_files_per_trigger))
     adds = stream.where(F.col("valid") & (F.col("op_norm") == "add"))
-    if lateness_hours is None:
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            per_pair = batch.groupBy(*pair_columns()).agg(F.min("event_time").alias("first_added"))
-            append_batch(per_pair, log_table, batch_id)
-
-        run_to_end(adds, handle, checkpoint)
-    else:
-        bound = F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
-        in_time = adds.where(F.col("ingest_time") <= F.col("event_time") + bound)
-        daily = (
-            in_time.withWatermark("event_time", f"{int(lateness_hours)} hours")
-            .groupBy(*pair_columns(), F.window("event_time", "1 day"))
-            .agg(F.min("event_time").alias("first_added"))
-        )
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            append_batch(batch.select("src", "dst", "first_added"), log_table, batch_id)
-
-        run_to_end(daily, handle, checkpoint, output_mode="update")
-    if not path_exists(spark, log_table):
-        return spark.createDataFrame([], "src BIGINT, dst BIGINT, first_added TIMESTAMP")
-    log = spark.read.parquet(log_table)
-    return log.groupBy("src", "dst").agg(F.min("first_added").alias("first_added"))
+    if lateness_hours is not None:
+        adds = adds.where(F.col("ingest_time") <= F.col("event_time") + F.expr(f"INTERVAL {int(lateness_hours)} HOURS"))
+    log = append_stream(adds.select(*pair_columns(), "event_time"), log_table, checkpoint)
+    return log.groupBy("src", "dst").agg(F.min("event_time").alias("first_added"))
 
 
 def daily_closures(pairs: DataFrame) -> DataFrame:
@@ -130,22 +115,33 @@ def daily_closures(pairs: DataFrame) -> DataFrame:
     )
 
 
+def touching(pairs: DataFrame, changed: DataFrame) -> DataFrame:
+    """Rows of `pairs` that share an end with a pair of `changed`: all triangles through those lie in them."""
+    ends = changed.select(F.explode(F.array("src", "dst")).alias("end")).distinct()
+    near = pairs
+    for side in ("src", "dst"):
+        near = near.join(ends.select(F.col("end").alias(side), F.lit(True).alias(f"_{side}")), side, "left")
+    return near.where("_src OR _dst").select(pairs.columns)
+
+
 def triangles_since(pairs: DataFrame, since: dt.datetime) -> DataFrame:
     """(v1, v2, v3): triangles that use at least one pair first added at or after `since`."""
-    closed = triangles_with_closing_time(pairs)
+    is_new = F.col("first_added") >= F.lit(since)
+    closed = triangles_with_closing_time(touching(pairs, pairs.where(is_new)))
     return closed.where(F.col("closed_at") >= F.lit(since)).select("v1", "v2", "v3")
 
 
 def merge_new_triangles(delta: DataFrame, table: str) -> DataFrame:
-    """Append the triangles of `delta` missing from the stored table; return the new ones."""
+    """Append the triangles of `delta` that the stored table lacks; return all of `delta`."""
     spark = delta.sparkSession
     ensure_checkpoint_dir(spark)
-    fresh = delta.distinct()
+    delta = delta.distinct().checkpoint()
+    fresh = delta
     if path_exists(spark, table):
-        fresh = fresh.join(spark.read.parquet(table), ["v1", "v2", "v3"], "left_anti")
-    fresh = fresh.checkpoint()
+        # Checkpointed, as the table can't be read while it is written.
+        fresh = delta.join(spark.read.parquet(table), ["v1", "v2", "v3"], "left_anti").checkpoint()
     fresh.write.mode("append").parquet(table)
-    return fresh
+    return delta
 
 
 def daily_snapshots(events: DataFrame) -> DataFrame:
