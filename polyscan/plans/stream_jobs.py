@@ -34,7 +34,7 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edge_stream_ingest(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Stream events into a deduplicated event table; invalid rows quarantined."""
+    """Stream events into an append-only table, invalid ones into another; one row per event when read."""
     target = path or fresh_path(spark, "edge_events")
     return ev.ingest_events(spark, _source(folder), f"{target}/events", f"{target}/quarantine",
                             f"{target}/checkpoint")
