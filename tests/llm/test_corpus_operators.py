@@ -69,6 +69,20 @@ def test_near_duplicates_are_grouped(docs):
     assert [found[i].n_shingles for i in (0, 1, 2, 3, 15)] == [0, 0, 0, 1, 2]
 
 
+@pytest.mark.parametrize("cut", [False, True])
+def test_copies_that_are_only_near_their_original(spark, cut):
+    # Each copy adds words of its own or, with `cut`, half of them lack a part; two copies have too little in common.
+    own = random.Random(3)
+    fresh = lambda n: [f"w{own.getrandbits(40)}" for _ in range(n)]
+    original, texts = fresh(200), []
+    for i in range(3000):
+        at = own.randrange(170)
+        texts.append(original[:at] + original[at + 24 :] if cut and i % 2 else original + fresh(28))
+    texts[1500] = original
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING")
+    assert {r.component_id for r in near_dedup.near_duplicates(frame).collect()} == {0}
+
+
 def test_packing_keeps_every_id_once(docs):
     tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     pieces, sequences = {}, {}
