@@ -15,7 +15,8 @@ from polyscan.llm.suffixes import repeated_starts
 
 GRAM = 32
 LOW = (1 << 24) - 1
-SEGMENTS = "anchor BIGINT, context BIGINT, doc_id BIGINT, start BIGINT, starts BIGINT"
+MOST = 1 << 20  # bytes of different segments of one anchor that are sorted together
+SEGMENTS = "anchor BIGINT, context BIGINT, doc_id BIGINT, start BIGINT, starts BIGINT, place BIGINT"
 SPANS = "doc_id BIGINT, start BIGINT, stop BIGINT"
 
 
@@ -25,10 +26,11 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     The anchor is the 32-byte piece with the smallest hash, the last one if
     several are equal, so equal strings have the same anchor at the same
     place. Strings that follow each other with one anchor form a segment.
-    Returns text number, start in the text, number of starts, and hashes of
-    the anchor and of all bytes that the segment's strings cover.
+    Returns text number, start in the text, number of starts, hashes of the
+    anchor and of all bytes that the segment's strings cover, and the
+    anchor's place in the text.
     """
-    none = tuple(np.zeros(0, np.int64) for _ in range(5))
+    none = tuple(np.zeros(0, np.int64) for _ in range(6))
     if len(data) < length:
         return none
     sums = prefix_sums(BYTE_VALUES[data])
@@ -51,19 +53,58 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     counts = np.diff(np.append(new, len(at)))
     first, anchor = at[new], anchors[new]
     covered = mix(span_hashes(sums, first, first + counts + length - 1) ^ mix((anchor - first).astype(np.uint64)))
-    return owner[new], first - offsets[owner[new]], counts, grams[anchor].view(np.int64), covered.view(np.int64)
+    begin = offsets[owner[new]]
+    return owner[new], first - begin, counts, grams[anchor].view(np.int64), covered.view(np.int64), anchor - begin
+
+
+def split_segments(data: np.ndarray, parts: tuple[np.ndarray, ...], width: int, length: int) -> tuple[np.ndarray, ...]:
+    """Cut segments of one text so that their strings share more than the `width` bytes of the anchor.
+
+    `parts` has anchor, start, starts and place of each segment. What a
+    string has besides the anchor lies at least by half on one side of it, so
+    the anchor grows by that half. Equal strings grow on the same side and
+    stay together. Returns anchor, context, start, starts and place.
+    """
+    anchor, start, starts, place = parts
+    more = (length - width + 1) // 2
+    sums = prefix_sums(BYTE_VALUES[data])
+    turn = np.clip(place - more + 1, start, start + starts)  # strings before it grow to the left
+    first = np.concatenate([start, turn])
+    counts = np.concatenate([turn - start, start + starts - turn])
+    at = np.concatenate([place - more, place])
+    path = mix(np.concatenate([anchor, anchor]).view(np.uint64) ^ np.repeat(np.array([1, 2], np.uint64), len(start)))
+    some = counts > 0
+    first, counts, at, path = first[some], counts[some], at[some], path[some]
+    grown = mix(span_hashes(sums, at, at + width + more) ^ path)
+    covered = mix(span_hashes(sums, first, first + counts + length - 1) ^ mix((at - first).astype(np.uint64) ^ grown))
+    return grown.view(np.int64), covered.view(np.int64), first, counts, at
 
 
 def _segments(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            owner, start, starts, anchor, context = segments(*bytes_of(batch["text"]), length)
-            columns = [pa.array(anchor), pa.array(context), batch["doc_id"].take(pa.array(owner)), pa.array(start), pa.array(starts)]
+            owner, start, starts, anchor, context, place = segments(*bytes_of(batch["text"]), length)
+            columns = [pa.array(anchor), pa.array(context), batch["doc_id"].take(pa.array(owner)), pa.array(start), pa.array(starts), pa.array(place)]
             yield pa.record_batch(columns, [x.split()[0] for x in SEGMENTS.split(", ")])
 
     return run
 
 
+def _split(length: int, width: int):
+    """Task function: finer segments of a document, by longer anchors."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            for row in batch.to_pylist():
+                parts = tuple(np.array([p[x] for p in row["parts"]], np.int64) for x in ("anchor", "start", "starts", "place"))
+                found = split_segments(np.frombuffer(row["text"].encode(), np.uint8), parts, width, length)
+                anchor, context, start, starts, place = (pa.array(x) for x in found)
+                doc = pa.array([row["doc_id"]] * len(anchor), pa.int64())
+                yield pa.record_batch([anchor, context, doc, start, starts, place], [x.split()[0] for x in SEGMENTS.split(", ")])
+
+    return run
+
+
 def _cut(length: int):
     """Task function: the bytes that each segment of a document covers."""
 
@@ -123,7 +164,7 @@ def shard_repeats(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndar
     return at[np.isin(hashes, known)]
 
 
-def _repeats(length: int, most: int = 1 << 20):
+def _repeats(length: int, most: int = MOST):
     """Task function: spans of the strings that a shard holds twice or more.
 
     Rows come in order of their anchor. Whole anchors are taken together
@@ -159,6 +200,43 @@ def _repeats(length: int, most: int = 1 << 20):
     return run
 
 
+def shared_segments(docs: DataFrame, length: int, most: int = MOST) -> tuple[DataFrame, DataFrame]:
+    """Spans that repeat as a whole, and the bytes (anchor, doc_id, start, bytes) of segments that may share strings.
+
+    Strings can only be equal if their anchors are. Anchors whose different
+    segments have more than `most` bytes are made longer, until they have
+    less or cover whole strings.
+    """
+    found = stored(docs.mapInArrow(_segments(length), SEGMENTS), "segments")
+    width, spans, texts = GRAM, None, None
+    while True:
+        anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1"), "anchors")
+        shared = stored(join_groups(found, anchors, "anchor", "size").drop("size"), "shared-segments")
+        one = F.min(F.struct("doc_id", "start", "starts", "place")).alias("one")
+        contexts = stored(shared.groupBy("anchor", "context").agg(F.count("*").alias("copies"), one), "contexts")
+        whole = join_groups(shared.drop("anchor"), contexts.where("copies > 1").select("context", "copies"), "context", "copies")
+        whole = whole.select("doc_id", "start", (F.col("start") + F.col("starts") + (length - 1)).alias("stop"))
+        spans = spans.unionByName(whole) if spans else whole
+
+        n_bytes = F.sum(F.col("one.starts") + (length - 1)).alias("n_bytes")
+        mixed = contexts.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("least"), n_bytes)
+        mixed = stored(mixed.where("kinds > 1 AND least = 1").drop("least"), "mixed-anchors")
+        is_large = (F.col("n_bytes") > most) & F.lit(width < length)
+
+        def by_doc(groups: DataFrame) -> DataFrame:
+            parts = join_groups(contexts, groups, "anchor", "kinds")
+            part = F.struct("anchor", *(F.col(f"one.{x}").alias(x) for x in ("start", "starts", "place")))
+            return docs.join(parts.groupBy(F.col("one.doc_id").alias("doc_id")).agg(F.collect_list(part).alias("parts")), "doc_id")
+
+        cut = by_doc(mixed.where(~is_large)).mapInArrow(_cut(length), "anchor BIGINT, doc_id BIGINT, start BIGINT, bytes BINARY")
+        cut = stored(cut, "shard-texts")
+        texts = texts.unionByName(cut) if texts else cut
+        if mixed.where(is_large).isEmpty():
+            return spans, texts
+        found = stored(by_doc(mixed.where(is_large)).mapInArrow(_split(length, width), SEGMENTS), "segments")
+        width += (length - width + 1) // 2
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans (doc_id, start, stop), in bytes, of all strings of `length` bytes that `docs` holds twice or more.
 
@@ -167,21 +245,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     anchor differ, one copy of each goes to a shard, and the order of the
     shard's suffixes shows which strings they have in common.
     """
-    found = stored(docs.mapInArrow(_segments(length), SEGMENTS), "segments")
-    anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1"), "anchors")
-    shared = stored(join_groups(found, anchors, "anchor", "size").drop("size"), "shared-segments")
-    one = F.min(F.struct("doc_id", "start", "starts")).alias("one")
-    contexts = stored(shared.groupBy("anchor", "context").agg(F.count("*").alias("copies"), one), "contexts")
-    whole = join_groups(shared.drop("anchor"), contexts.where("copies > 1").select("context", "copies"), "context", "copies")
-    spans = whole.select("doc_id", "start", (F.col("start") + F.col("starts") + (length - 1)).alias("stop"))
-
-    mixed = contexts.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("least")).where("kinds > 1 AND least = 1")
-    parts = join_groups(contexts.join(mixed.select("anchor"), "anchor", "left_semi"), mixed, "anchor", "kinds")
-    by_doc = parts.groupBy(F.col("one.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("anchor", F.col("one.start").alias("start"), F.col("one.starts").alias("starts"))).alias("parts")
-    )
-    cut = docs.join(by_doc, "doc_id").mapInArrow(_cut(length), "anchor BIGINT, doc_id BIGINT, start BIGINT, bytes BINARY")
-    shards = stored(cut, "shard-texts").repartition("anchor").sortWithinPartitions("anchor")
+    spans, texts = shared_segments(docs, length)
+    shards = texts.repartition("anchor").sortWithinPartitions("anchor")
     return spans.unionByName(shards.mapInArrow(_repeats(length), SPANS))
 
 

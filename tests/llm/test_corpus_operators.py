@@ -173,6 +173,24 @@ def test_repeated_strings_are_removed(docs):
         assert (r.n_removed, bytes(r.kept)) == (len(gone), bytes(b for i, b in enumerate(own) if i not in gone))
 
 
+def test_common_passages_are_compared_in_bounded_parts(spark, monkeypatch):
+    # A footer shorter than the strings sought, with other text around it; only two texts each go on alike.
+    length, most, footer, found = 100, 4000, words(40)[:60], []
+    tails = [words(25) for _ in range(100)]
+    data = [f"{words(20)} {footer} {tails[i // 2]} {words(9)}" for i in range(200)]
+    frame = spark.createDataFrame(list(enumerate(data)), "doc_id BIGINT, text STRING")
+    whole = suffix_dedup.shared_segments
+    monkeypatch.setattr(suffix_dedup, "shared_segments", lambda docs, length: found.append(whole(docs, length, most)) or found[0])
+    removed = {r.doc_id: r.n_removed for r in suffix_dedup.without_repeats(frame, length).collect()}
+    seen = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
+    for n, d in enumerate(data):
+        assert removed[n] == len({j for i in range(len(d) - length + 1) if seen[d[i : i + length]] > 1 for j in range(i, i + length)})
+    sizes = Counter()
+    for r in found[0][1].collect():
+        sizes[r.anchor] += len(r.bytes)
+    assert any(removed.values()) and max(sizes.values()) <= most
+
+
 def test_empty_table(docs):
     none = docs.where("false")
     for found in (
