@@ -22,6 +22,17 @@ NOTICES = {
     "released under the mit license": "mit",
     "spdx license identifier": "spdx",
 }
+# Words of the notices that name the licence; without them, a similar text is about something else.
+NAMES = {
+    "licensed under the apache license version 2 0": "apache license",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software": "permission is hereby granted free of charge",
+    "redistribution and use in source and binary forms with or without modification are permitted": "redistribution and use in source and binary forms",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu": "gnu",
+    "subject to the terms of the mozilla public license": "mozilla public license",
+    "licensed under a creative commons attribution": "creative commons attribution",
+    "released under the mit license": "mit license",
+    "spdx license identifier": "spdx license identifier",
+}
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -58,8 +69,9 @@ def licence_places(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
     The hashes of all two- and three-word sequences are joined to those of
     the templates. Each match votes for the offset between text and
     template. Phrases need all votes of one offset, which proves every word.
-    For notices, offsets up to three words apart are merged, and the share of
-    the template's sequences that were found decides.
+    For notices, offsets up to three words apart are merged. If enough of the
+    template's sequences were found, the words of the place are compared with
+    the template's: as large a share must be there, and the licence's name.
     """
     pair = lambda w, i: F.xxhash64(w, F.get("words", i + 1))
     triple = lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))
@@ -79,10 +91,17 @@ def licence_places(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
         .withColumn("apart", apart)
         .withColumn("run", F.sum("apart").over(order))
         .groupBy("doc_id", "template", "label", "n_grams", "run")
-        .agg(F.min("start").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"))
+        .agg(F.min("start").alias("start"), F.max("start").alias("last"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"))
         .withColumn("share", F.col("found") / F.col("n_grams"))
         .where(F.col("share") >= by.least_share)
     )
+    begin = F.greatest("start", F.lit(0))
+    template = F.split("template", " ")
+    span = F.slice("words", (begin + 1).cast("int"), (F.col("last") + F.size(template) - begin).cast("int"))
+    names = F.create_map(*(F.lit(x) for t in notices for x in (t, NAMES.get(t, t))))
+    present = F.size(F.array_intersect(template, "span")) >= by.least_share * F.size(F.array_distinct(template))
+    named = F.concat(F.lit(" "), F.array_join("span", " "), F.lit(" ")).contains(F.concat(F.lit(" "), names[F.col("template")], F.lit(" ")))
+    notice = texts.join(notice, "doc_id").withColumn("span", span).where(present & named).select("doc_id", "label", "start", "share").distinct()
     return phrase.select("doc_id", "label", "exact", "start", F.lit(1.0).alias("share")).unionByName(
         notice.select("doc_id", "label", F.lit(False).alias("exact"), "start", "share")
     )

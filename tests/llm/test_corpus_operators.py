@@ -137,6 +137,17 @@ def test_licence_labels(docs):
     assert all(not r.labels for i, r in found.items() if i not in (12, 13)) and len(found) == len(TEXTS)
 
 
+def test_notices_need_the_name_of_the_licence(spark):
+    asked = {
+        "Licensed under a Creative Commons Zero license": "",
+        "subject to the terms of the Mozilla Foundation": "",
+        "so it is licensed under a Creative Commons Attribution 4.0 license": "cc-by",
+        "subject to the terms of the Mozilla Public License": "mpl",
+    }
+    found = licenses.licence_labels(spark.createDataFrame(list(enumerate(asked)), "doc_id BIGINT, text STRING"))
+    assert [r.labels for r in found.orderBy("doc_id").collect()] == list(asked.values())
+
+
 def test_languages_of_made_up_words(spark):
     rows = [(i, " ".join(pick.choice(("ba", "bo", "bi") if i % 2 else ("ze", "zu", "zy")) * 2 for _ in range(30)), "xy"[i % 2]) for i in range(200)]
     model = languages.learn_languages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING"))
