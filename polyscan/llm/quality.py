@@ -10,11 +10,13 @@ from polyscan.llm.common import join_groups, stored
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 WINDOW = 3
-# Measures with limits, and the least distance between quartiles that counts for each.
-MEASURES = {"symbols": 0.03, "repeated_lines": 0.05, "repeated_words": 0.1, "word_length": 0.75}
+# Measures with limits, and whether low values are suspicious too.
+MEASURES = {"symbols": False, "repeated_lines": False, "repeated_words": False, "word_length": True}
 # Groups with fewer documents take the limits of their language, and small languages those of all documents.
 LEAST_DOCUMENTS = 200
-SPREAD = 4.0
+# Share of a group's documents beyond each limit, and a sketch size whose ranks are exact enough for it.
+BEYOND = 0.01
+SKETCH = 2000
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
     n_words: runs of characters other than spaces and ASCII control breaks.
     word_chars: characters in words. n_symbols: characters of `#*$%&|<>`.
-    n_dup_lines: lines with a word that equal an earlier line.
+    n_lines: lines with a word. n_dup_lines: those that equal an earlier one.
     n_repeat_words: words in three-word windows that the text has twice or
     more. Null text has no words.
     """
@@ -44,6 +46,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols",
+        F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.slice(F.transform("words", window), 1, F.greatest(F.size("words") - (WINDOW - 1), F.lit(0))).alias("windows"),
     )
@@ -58,10 +61,10 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 
 def _limits(groups: DataFrame, name: str) -> list[Column]:
-    """Lowest and highest accepted value of a measure: quartiles and a multiple of their distance."""
-    low, high = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (0.25, 0.75))
-    room = F.greatest(high - low, F.lit(MEASURES[name])) * SPREAD
-    return [(low - room).alias(f"{name}_from"), (high + room).alias(f"{name}_to")]
+    """Lowest and highest accepted value of a measure: quantiles near the ends of the group's own values."""
+    at = lambda q: F.kll_sketch_get_quantile_double(F.col(name), F.lit(q))
+    low = at(BEYOND) if MEASURES[name] else F.lit(0.0)
+    return [low.alias(f"{name}_from"), at(1 - BEYOND).alias(f"{name}_to")]
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -70,8 +73,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     Documents under 50 words, or with over half of their words in repeated
     windows, fail at once (base_failed). For the others, quantile sketches
     of four measures are built per language and source. A document is kept
-    if each measure lies within four quartile distances of the middle half
-    of its group. Sketches merge, so small groups use their language's and
+    if no measure is among the highest hundredth of its group, and its words
+    aren't among the shortest. Sketches merge, so small groups use their language's and
     small languages the sketch of all. Null languages and sources are groups
     of their own. Each row is counted and returned; no rows give no rows.
     """
@@ -81,7 +84,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
             "*",
             ((F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))).alias("base_failed"),
             (F.col("n_symbols") / F.greatest("word_chars", F.lit(1))).alias("symbols"),
-            (F.col("n_dup_lines") / n).alias("repeated_lines"),
+            (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias("repeated_lines"),
             (F.col("n_repeat_words") / n).alias("repeated_words"),
             (F.col("word_chars") / n).alias("word_length"),
             F.to_json(F.struct("lang", "source")).alias("group"),
@@ -90,10 +93,10 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     )
     judged = counts.where(~F.col("base_failed"))
     sketches = stored(
-        judged.groupBy("group", "lang").agg(F.count("*").alias("size"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)),
+        judged.groupBy("group", "lang").agg(F.count("*").alias("size"), *(F.kll_sketch_agg_double(m, SKETCH).alias(m) for m in MEASURES)),
         "quality-sketches",
     )
-    merged = [F.sum("size").alias("size"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)]
+    merged = [F.sum("size").alias("size"), *(F.kll_merge_agg_double(m, SKETCH).alias(m) for m in MEASURES)]
     limits = lambda df, *keys: df.select(*keys, "size", F.struct(*(x for m in MEASURES for x in _limits(df, m))).alias("limits"))
     everywhere = limits(sketches.agg(*merged)).select(F.col("limits").alias("all_limits"))
     languages = limits(sketches.groupBy(F.coalesce("lang", F.lit("")).alias("language")).agg(*merged), "language")

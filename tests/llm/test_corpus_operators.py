@@ -130,6 +130,17 @@ def test_quality_counts(docs):
         assert r.base_failed == (len(found) < 50 or len(again) > 0.5 * len(found))
 
 
+def test_quality_limits_follow_the_documents(spark):
+    # Two of 400 texts have a fifth of their lines twice.
+    texts = []
+    for i in range(400):
+        lines = [words(8) for _ in range(16)]
+        texts.append("\n".join(lines + (lines[:4] if i < 2 else [words(8) for _ in range(4)])))
+    frame = spark.createDataFrame([(i, t, "xx", "s") for i, t in enumerate(texts)], "doc_id BIGINT, text STRING, lang STRING, source STRING")
+    kept = {r.doc_id for r in quality.quality_verdicts(frame).where("kept").collect()}
+    assert not kept & {0, 1} and len(kept) > 380
+
+
 def test_licence_labels(docs):
     found = {r.doc_id: r for r in licenses.licence_labels(docs).collect()}
     assert (found[12].base_labels, found[12].n_base, found[12].first_word, found[12].last_word) == ("cc-by,reserved", 2, 0, 3)
