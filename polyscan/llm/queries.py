@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,9 @@ from polyscan.llm import (
     suffix_dedup,
     token_files,
     toxicity,
+    vector_codes,
 )
+from polyscan.llm.common import join_groups, stored
 from polyscan.sources.tables import table
 
 END_ID = 2
@@ -105,3 +108,15 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without its repeated strings of 400 bytes."""
     left = suffix_dedup.without_repeats(table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every embedding by codebooks learnt from all of them, with errors by vector and label."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"), "label")
+    books = vector_codes.learn_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = vector_codes.encode_vectors(vectors, books).withColumn("group", F.to_json(F.struct("label"))).drop("label")
+    coded = stored(coded, "vector-codes")
+    labels = stored(coded.groupBy("group").agg(F.sum("error").alias("label_error"), F.count("*").alias("size")), "label-errors")
+    joined = join_groups(coded, labels, "group", "size")
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
