@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyscan.llm import (
+    decontamination,
     exact_dedup,
     languages,
     licenses,
@@ -16,6 +17,7 @@ from polyscan.llm import (
     packing,
     quality,
     sentencepieces,
+    source_audit,
     suffix_dedup,
     token_files,
     toxicity,
@@ -120,3 +122,21 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     labels = stored(coded.groupBy("group").agg(F.sum("error").alias("label_error"), F.count("*").alias("size")), "label-errors")
     joined = join_groups(coded, labels, "group", "size")
     return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in passages of ten words of benchmark items."""
+    found = decontamination.contaminated_words(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_audit.source_divergence(table(spark, folder, "documents"))
