@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,8 +125,8 @@ def _prices(rows: pa.Table) -> pa.Table:
 
     Rows with a term are counts; those without give each source's size.
     """
-    is_source = pa.compute.is_null(rows["term"])
-    sources, counts = rows.filter(is_source), rows.filter(pa.compute.invert(is_source))
+    is_source = pc.is_null(rows["term"])
+    sources, counts = rows.filter(is_source), rows.filter(pc.invert(is_source))
     names = sources["source"].combine_chunks()
     sizes = sources["n"].to_numpy()
     a, b = np.triu_indices(len(names), 1)
@@ -139,7 +140,7 @@ def _prices(rows: pa.Table) -> pa.Table:
         place = np.empty(len(total), np.int64)
         place[np.argsort(-total, kind="stable")] = np.arange(len(total))
         table = np.zeros((len(names), len(total)), np.int64)
-        table[pa.compute.index_in(counts["source"], names).to_numpy(), place[term]] = n
+        table[pc.index_in(counts["source"], names).to_numpy(), place[term]] = n
         trees = CountTrees(table)
         step = max(1, STATES // len(total))
         for first in range(0, len(a), step):
