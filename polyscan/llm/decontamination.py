@@ -69,7 +69,7 @@ def contaminated_words(docs: DataFrame, items: DataFrame, length: int = WINDOW)
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
     rows = texts.where(F.col("text").isNotNull()).select("key", F.expr(words_of("text")).alias("words"))
-    places = window_candidates(rows, stored(item_windows(items, length), "item-windows"))
+    places = stored(window_candidates(rows, stored(item_windows(items, length), "item-windows")), "window-places")
     split = texts.join(places, "key", "left").select("doc_id", "places", F.coalesce(F.expr(words_of("text")), F.array()).alias("words"))
     # Shingles are only hashes; here the words decide.
     same = lambda p: F.slice("words", p.start + 1, F.size(p.words)) == p.words
