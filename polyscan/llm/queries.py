@@ -62,12 +62,12 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents with a SentencePiece model, decode the ids and return digests of both."""
     model = vocabulary("piece_bpe_32k.model")
-    ids = sentencepieces.encode_texts(table(spark, folder, "documents"), model, END_ID)
+    ids = sentencepieces.encode_texts(table(spark, folder, "documents"), model, END_ID, decode=True)
     return ids.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(sentencepieces.decoded(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -17,7 +17,8 @@ from polyscan.llm.common import text_batches
 from polyscan.llm.tokens import PieceCache
 
 BLANK = "▁"  # stands for a space in pieces
-MOST_PAIRS = 2_000_000
+MOST_PAIRS = 400_000
+DECODED_IDS = 1 << 18  # decoded together
 
 
 class PrefixEncoder(PieceCache):
@@ -118,12 +119,14 @@ def prefix_encoder(path: str) -> PrefixEncoder:
     return PrefixEncoder(path)
 
 
-def encode_texts(docs: DataFrame, model_path: str, end_id: int) -> DataFrame:
+def encode_texts(docs: DataFrame, model_path: str, end_id: int, decode: bool = False) -> DataFrame:
     """Ids of each row of `docs` (doc_id, text) by a SentencePiece BPE model, `end_id` last.
 
     Equals the library's result without sampling. A null or empty text has
     only the end id. Rows are encoded one by one, so repeated rows and ids
-    stay as they are. Returns doc_id and ids.
+    stay as they are. Returns doc_id and ids and, with `decode`, the text
+    `decoded` from them in the same task. A task holds about 1 MB of texts at
+    a time, or one longer text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,9 +136,13 @@ def encode_texts(docs: DataFrame, model_path: str, end_id: int) -> DataFrame:
             ids, offsets = prefix_encoder(model_path).encode(spaced)
             ids = np.insert(ids, offsets[1:], end_id).astype(np.int32)
             ends = (offsets + np.arange(len(offsets))).astype(np.int32)
-            yield pa.record_batch([batch["doc_id"], pa.ListArray.from_arrays(ends, ids)], ["doc_id", "ids"])
+            columns = {"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(ends, ids)}
+            if decode:
+                columns["decoded"] = pa.array(decoder(model_path).decode(ids, ends), pa.string())
+            yield pa.record_batch(columns)
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "doc_id BIGINT, ids ARRAY<INT>")
+    kinds = "doc_id BIGINT, ids ARRAY<INT>" + ", decoded STRING" * decode
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, kinds)
 
 
 class Decoder:
@@ -194,9 +201,13 @@ def decoded(ids: Column, model_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        flat = np.asarray(arrays.flatten()).astype(np.int64)
-        sizes = np.asarray(pc.fill_null(pc.list_value_length(arrays), 0))
-        texts = pa.array(decoder(model_path).decode(flat, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])), pa.string())
-        return pc.if_else(pc.is_valid(arrays), texts, None)
+        ids = np.asarray(arrays.flatten())
+        ends = np.concatenate([[0], np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(arrays), 0)), dtype=np.int64)])
+        texts, first = [], 0
+        while first < len(arrays):  # a bounded number of ids at a time
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + DECODED_IDS, "right")) - 1)
+            texts += decoder(model_path).decode(ids[ends[first] : ends[last]], ends[first : last + 1] - ends[first])
+            first = last
+        return pc.if_else(pc.is_valid(arrays), pa.array(texts, pa.string()), None)
 
     return decode(ids)
