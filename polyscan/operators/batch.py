@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from polyscan.functions.columns import choose2
 from polyscan.operators.graph import degrees, simple_edges
+from polyscan.operators.metrics import local_clustering
 from polyscan.operators.quadrilaterals import cycle_and_clique_counts, quadrilaterals
 from polyscan.operators.triangles import count_triangles, triangles
+from polyscan.operators.truss import truss_numbers
 
 GRAPH_KEY = ("graph_id",)
 
@@ -62,6 +64,29 @@ def motif_profile(graph_edges: DataFrame, graphs: DataFrame) -> DataFrame:
     )
 
 
+def clustering_per_graph(graph_edges: DataFrame, graphs: DataFrame) -> DataFrame:
+    """(graph_id, vertices, average, transitivity) for every graph_id in the catalog or the edges.
+
+    average is the mean local clustering coefficient, null without edges;
+    transitivity is 3T / W, null without wedges. Both come from the same
+    per-vertex counts.
+    """
+    by = list(GRAPH_KEY)
+    wedges = F.sum(choose2(F.col("degree")))
+    counted = local_clustering(graph_edges, by).groupBy(*by).agg(
+        F.count("*").alias("vertices"),
+        F.avg("coefficient").alias("average"),
+        F.when(wedges > 0, F.sum("triangles") / wedges).alias("transitivity"),
+    )
+    ids = graphs.select(*by).unionByName(graph_edges.select(*by)).distinct()
+    return ids.join(counted, by, "left").fillna(0, ["vertices"])
+
+
+def k_truss_per_graph(graph_edges: DataFrame) -> DataFrame:
+    """(graph_id, src, dst, truss): the truss number of every simple edge of every graph."""
+    return truss_numbers(graph_edges, GRAPH_KEY)
+
+
 def validate_graph_edges(graph_edges: DataFrame, graphs: DataFrame) -> DataFrame:
     """(graph_id, src, dst, reason) for each edge row that does not fit the catalog.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,21 +18,22 @@ def degree_distribution(edges: DataFrame) -> DataFrame:
     return deg.groupBy("degree").agg(F.count("*").cast("bigint").alias("vertices"))
 
 
-def local_clustering(edges: DataFrame) -> DataFrame:
-    """(vertex, degree, triangles, coefficient) for every vertex with a simple edge.
+def local_clustering(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., vertex, degree, triangles, coefficient) for every vertex with a simple edge.
 
     coefficient = t / (d(d-1)/2), or 0.0 when d < 2.
     """
-    simple = simple_edges(edges)
-    deg = degrees(simple)
-    tri = triangles(simple, clean=False)
+    by = list(by)
+    simple = simple_edges(edges, by)
+    deg = degrees(simple, by)
+    tri = triangles(simple, by, clean=False)
     per_vertex = (
-        tri.select(F.explode(F.array("v1", "v2", "v3")).alias("vertex"))
-        .groupBy("vertex")
+        tri.select(*by, F.explode(F.array("v1", "v2", "v3")).alias("vertex"))
+        .groupBy(*by, "vertex")
         .agg(F.count("*").alias("triangles"))
     )
-    joined = deg.join(per_vertex, "vertex", "left").select(
-        "vertex", F.col("degree").cast("bigint").alias("degree"),
+    joined = deg.join(per_vertex, [*by, "vertex"], "left").select(
+        *by, "vertex", F.col("degree").cast("bigint").alias("degree"),
         F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"),
     )
     coefficient = F.when(

@@ -22,11 +22,9 @@ from pyspark.sql import functions as F
 
 from polyscan.functions.columns import choose2, sorted_ids
 from polyscan.operators.graph import HOT_VERTEX_LIMIT, oriented_edges, out_lists, simple_edges
-from polyscan.operators.triangles import suffix_rows, count_k4
+from polyscan.operators.triangles import HUB_LIST_LIMIT, count_k4, suffix_rows
 
 QUAD_COLUMNS = ("v1", "v2", "v3", "v4")
-# Centres with more than 2m / HUB_LIST_LIMIT edges are served from a broadcast (see `top_wedges`).
-HUB_LIST_LIMIT = 1000
 
 
 def top_wedges(oriented: DataFrame, lists: DataFrame, by: Sequence[str] = (),

@@ -5,8 +5,9 @@ vertex u, its out-list holds the higher-ranked neighbours sorted by rank.
 Every triangle u < v < w (by rank) is found exactly once, at u, by
 intersecting the part of out(u) that ranks above v with out(v). Rows for v
 carry only that suffix, so a pair whose v is the top-ranked vertex of u's
-list (typically the hub) is dropped before any shuffle. One shuffle join
-per level, no `distinct`, no Python.
+list (typically the hub) is dropped before any shuffle. The lists of other
+hubs come from a bounded broadcast (see `with_out_list`), so that no task
+gets all rows of one. One shuffle join per level, no `distinct`, no Python.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from polyscan.functions.columns import choose2, sorted_ids
 from polyscan.operators.graph import HOT_VERTEX_LIMIT, degrees, oriented_edges, out_lists, simple_edges
 
 TRIANGLE_COLUMNS = ("v1", "v2", "v3")
+# Vertices with more than this share of all degrees have their out-lists broadcast.
+HUB_LIST_LIMIT = 1000
 
 
 def suffix_rows(lists: DataFrame, by: list[str], owner: str, member: str, array_col: str, rest: str) -> DataFrame:
@@ -36,6 +39,27 @@ def suffix_rows(lists: DataFrame, by: list[str], owner: str, member: str, array_
     )
 
 
+def with_out_list(rows: DataFrame, lists: DataFrame, by: Sequence[str], key: str, spread: str, name: str,
+                  hub_limit: int = HUB_LIST_LIMIT) -> DataFrame:
+    """Add the out-list of vertex `key` to each row, as `name`; rows whose vertex has none are dropped.
+
+    Vertices with more than 1 / `hub_limit` of all degrees get their lists
+    from a broadcast: fewer than `hub_limit` qualify, and their lists only
+    hold each other and the top-ranked vertices above them. In the shuffle
+    join for the rest, their rows carry a key that matches nothing and is
+    spread by the column `spread`.
+    """
+    by = list(by)
+    total = lists.agg(F.sum("degree")).scalar()
+    hubs = lists.where(F.col("degree") * F.lit(hub_limit) > total)
+    hubs = F.broadcast(hubs.select(*by, F.col("vertex").alias(key), F.col("out").alias("_hub_out")))
+    found = rows.join(hubs, [*by, key], "left").withColumn("_hub", F.col("_hub_out").isNotNull())
+    found = found.withColumn("_k", F.when(F.col("_hub"), F.col(spread)).otherwise(F.col(key)))
+    cold = lists.select(*by, F.lit(False).alias("_hub"), F.col("vertex").alias("_k"), F.col("out").alias("_out"))
+    joined = found.join(cold, [*by, "_hub", "_k"], "left").withColumn(name, F.coalesce("_hub_out", "_out"))
+    return joined.where(F.col(name).isNotNull()).select(*rows.columns, name)
+
+
 def closing_rows(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(u, v, common): oriented edge u -> v with every w closing a triangle.
 
@@ -44,8 +68,7 @@ def closing_rows(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     by = list(by)
     pairs = suffix_rows(lists.withColumnRenamed("vertex", "u"), by, "u", "v", "out", "later")
-    v_lists = lists.select(*by, F.col("vertex").alias("v"), F.col("out").alias("v_out"))
-    return pairs.join(v_lists, [*by, "v"]).select(
+    return with_out_list(pairs, lists, by, "v", "u", "v_out").select(
         *by, "u", "v", F.array_intersect("later", "v_out").alias("common")
     )
 
@@ -181,8 +204,7 @@ def k4_cliques(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
         )
         .where(F.size("rest") > 0)
     )
-    w_lists = lists.select(*by, F.col("vertex").alias("w"), F.col("out").alias("w_out"))
-    cliques = rows.join(w_lists, [*by, "w"]).select(
+    cliques = with_out_list(rows, lists, by, "w", "u", "w_out").select(
         *by, "u", "v", "w", F.explode(F.array_intersect("rest", "w_out")).alias("_x")
     )
     return cliques.select(*by, *sorted_ids(["u", "v", "w", "_x"], ("v1", "v2", "v3", "v4")))

@@ -13,6 +13,7 @@ support) reaches the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,48 +24,53 @@ from polyscan.operators.triangles import triangles
 from polyscan.sources.tables import ensure_checkpoint_dir
 
 
-def _triangle_edges(tri: DataFrame) -> DataFrame:
+def _triangle_edges(tri: DataFrame, by: list[str]) -> DataFrame:
     return tri.select(
+        *by,
         F.inline(
             F.array(
                 F.struct(F.col("v1").alias("src"), F.col("v2").alias("dst")),
                 F.struct(F.col("v1").alias("src"), F.col("v3").alias("dst")),
                 F.struct(F.col("v2").alias("src"), F.col("v3").alias("dst")),
             )
-        )
+        ),
     )
 
 
-def _support(alive_edges: DataFrame, alive_tri: DataFrame) -> DataFrame:
-    counts = _triangle_edges(alive_tri).groupBy("src", "dst").agg(F.count("*").alias("support"))
-    return alive_edges.join(counts, ["src", "dst"], "left").select(
-        "src", "dst", F.coalesce("support", F.lit(0)).alias("support")
+def _support(alive_edges: DataFrame, alive_tri: DataFrame, by: list[str]) -> DataFrame:
+    counts = _triangle_edges(alive_tri, by).groupBy(*by, "src", "dst").agg(F.count("*").alias("support"))
+    return alive_edges.join(counts, [*by, "src", "dst"], "left").select(
+        *by, "src", "dst", F.coalesce("support", F.lit(0)).alias("support")
     )
 
 
-def _drop_triangles(alive_tri: DataFrame, removed: DataFrame) -> DataFrame:
-    gone = removed.select("src", "dst")
+def _drop_triangles(alive_tri: DataFrame, removed: DataFrame, by: list[str]) -> DataFrame:
+    gone = removed.select(*by, "src", "dst")
     for a, b in (("v1", "v2"), ("v1", "v3"), ("v2", "v3")):
         alive_tri = alive_tri.join(
-            gone.withColumnRenamed("src", a).withColumnRenamed("dst", b), [a, b], "left_anti"
+            gone.withColumnRenamed("src", a).withColumnRenamed("dst", b), [*by, a, b], "left_anti"
         )
     return alive_tri
 
 
-def _start(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _start(edges: DataFrame, by: list[str]) -> tuple[DataFrame, DataFrame]:
     ensure_checkpoint_dir(edges.sparkSession)
-    simple = simple_edges(edges).checkpoint()
-    tri = triangles(simple, clean=False).checkpoint()
+    simple = simple_edges(edges, by).checkpoint()
+    tri = triangles(simple, by, clean=False).checkpoint()
     return simple, tri
 
 
-def truss_numbers(edges: DataFrame) -> DataFrame:
-    """(src, dst, truss): the largest k whose k-truss holds the edge (at least 2)."""
-    alive, tri = _start(edges)
+def truss_numbers(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., src, dst, truss): the largest k whose k-truss holds the edge (at least 2).
+
+    All graphs that `by` tells apart are peeled together, level by level.
+    """
+    by = list(by)
+    alive, tri = _start(edges, by)
     k = 3
     assigned: list[DataFrame] = []
     while True:
-        support = _support(alive, tri).checkpoint()
+        support = _support(alive, tri, by).checkpoint()
         smallest = support.agg(F.min("support")).first()[0]
         if smallest is None:
             break
@@ -74,11 +80,11 @@ def truss_numbers(edges: DataFrame) -> DataFrame:
             k = smallest + 3
         # `support` is checkpointed, so these filters of it need no checkpoint of their own.
         weak = support.where(F.col("support") < k - 2)
-        assigned.append(weak.select("src", "dst", F.lit(k - 1).cast("int").alias("truss")))
-        alive = support.where(F.col("support") >= k - 2).select("src", "dst")
-        tri = _drop_triangles(tri, weak).checkpoint()
+        assigned.append(weak.select(*by, "src", "dst", F.lit(k - 1).cast("int").alias("truss")))
+        alive = support.where(F.col("support") >= k - 2).select(*by, "src", "dst")
+        tri = _drop_triangles(tri, weak, by).checkpoint()
     if not assigned:
-        return alive.select("src", "dst", F.lit(2).cast("int").alias("truss"))
+        return alive.select(*by, "src", "dst", F.lit(2).cast("int").alias("truss"))
     return reduce(DataFrame.unionByName, assigned)
 
 
@@ -86,12 +92,12 @@ def k_truss(edges: DataFrame, k: int = 4) -> DataFrame:
     """(src, dst): edges of the k-truss; empty when it has none."""
     if k < 2:
         raise ValueError("k must be at least 2")
-    alive, tri = _start(edges)
+    alive, tri = _start(edges, [])
     need = k - 2
     while True:
-        support = _support(alive, tri).checkpoint()
+        support = _support(alive, tri, []).checkpoint()
         weak = support.where(F.col("support") < need)
         if weak.isEmpty():
             return support.select("src", "dst")
         alive = support.where(F.col("support") >= need).select("src", "dst")
-        tri = _drop_triangles(tri, weak).checkpoint()
+        tri = _drop_triangles(tri, weak, []).checkpoint()

@@ -1,9 +1,9 @@
 """The classic wedge pipeline: wedges, common neighbours, closed wedges, wedge pairs.
 
-These list every wedge x-center-y, so their output grows with the sum of
-d(d-1)/2 over degrees. They are the building blocks for inspecting a graph
-step by step; the shape searches in `triangles` and `quadrilaterals` use
-degree ordering instead and never materialise all wedges.
+`wedges` and `common_neighbors` list every wedge x-center-y, so their output
+grows with the sum of d(d-1)/2 over degrees. Closed wedges and wedge pairs
+are a small part of that. They come from the triangles and 4-cycles, which
+are found by degree ordering without listing the other wedges.
 
 All steps are joins and aggregations, not per-row list expansion, so a
 high-degree centre is spread over many tasks by adaptive skew handling
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from polyscan.functions.columns import sorted_ids
 from polyscan.operators.graph import arcs
+from polyscan.operators.quadrilaterals import four_cycle_rows
+from polyscan.operators.triangles import triangles
 
 
 def wedges(simple: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -39,22 +41,24 @@ def common_neighbors(wedge_rows: DataFrame, min_count: int = 1, by: Sequence[str
     return grouped.where(F.size("centers") >= min_count)
 
 
-def closed_wedges(wedge_rows: DataFrame, simple: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Wedges whose ends are adjacent: three rows per triangle."""
+def closed_wedges(simple: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(x, y, center): wedges whose ends x < y are adjacent, three per triangle."""
     by = list(by)
-    ends = simple.select(*by, F.col("src").alias("x"), F.col("dst").alias("y"))
-    return wedge_rows.join(ends, [*by, "x", "y"], "left_semi")
+    row = lambda x, y, center: F.struct(F.col(x).alias("x"), F.col(y).alias("y"), F.col(center).alias("center"))
+    each = F.array(row("v1", "v2", "v3"), row("v1", "v3", "v2"), row("v2", "v3", "v1"))
+    return triangles(simple, by, clean=False).select(*by, F.inline(each))
 
 
-def wedge_pairs(wedge_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def wedge_pairs(simple: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(x, y, c1, c2): two distinct common neighbours c1 < c2 of the pair x < y.
 
     Each 4-cycle gives two rows, one per diagonal.
     """
     by = list(by)
-    a = wedge_rows.select(*by, "x", "y", F.col("center").alias("c1"))
-    b = wedge_rows.select(*by, "x", "y", F.col("center").alias("c2"))
-    return a.join(b, [*by, "x", "y"]).where(F.col("c1") < F.col("c2")).select(*by, "x", "y", "c1", "c2")
+    low, high = F.least("top", "opp"), F.greatest("top", "opp")
+    row = lambda *ids: F.struct(*(i.alias(n) for i, n in zip(ids, ("x", "y", "c1", "c2"), strict=True)))
+    each = F.array(row(low, high, F.col("m1"), F.col("m2")), row(F.col("m1"), F.col("m2"), low, high))
+    return four_cycle_rows(simple, by, clean=False).select(*by, F.inline(each))
 
 
 def vertex_sets(df: DataFrame, cols: Sequence[str], names: Sequence[str] | None = None,

@@ -32,6 +32,16 @@ def motif_profile_per_graph(spark: SparkSession, folder: str) -> DataFrame:
     return batch.motif_profile(_graph_edges(spark, folder), _graphs(spark, folder))
 
 
+def clustering_per_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Average clustering and transitivity of every small graph."""
+    return batch.clustering_per_graph(_graph_edges(spark, folder), _graphs(spark, folder))
+
+
+def k_truss_per_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Truss number of every edge of every small graph."""
+    return batch.k_truss_per_graph(_graph_edges(spark, folder))
+
+
 def graph_label_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted class of every catalogued graph from its shape counts."""
     return predict_labels(_graph_edges(spark, folder), _graphs(spark, folder))

@@ -8,8 +8,9 @@ folder under the session's output root first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from polyscan.functions.columns import format_ids
-from polyscan.operators import approx, metrics, multigraph, quadrilaterals as quads, triangles as tri, truss
+from polyscan.operators import approx, chance, components as comp, cores, metrics, multigraph, quadrilaterals as quads, triangles as tri, truss
 from polyscan.operators.graph import degrees, simple_edges as clean, symmetrize
 from polyscan.sources.tables import fresh_path, table, write_replacing
 
@@ -175,3 +176,22 @@ def approx_triangles_per_vertex(spark: SparkSession, folder: str) -> DataFrame:
     """Per-vertex triangle estimates from one edge sample."""
     return approx.approx_triangles_per_vertex(_edges(spark, folder))
 
+
+def connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every vertex, named after its smallest vertex."""
+    return comp.connected_components(_edges(spark, folder))
+
+
+def triangle_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Members of each overlapping community of triangles that share edges."""
+    return comp.triangle_communities(_edges(spark, folder))
+
+
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The deepest core that each vertex belongs to."""
+    return cores.core_numbers(_edges(spark, folder))
+
+
+def motif_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles and quadrilaterals of the contact graph beside what its degrees would give by chance."""
+    return chance.motif_significance(_edges(spark, folder))

@@ -17,7 +17,7 @@ from polyscan.operators.recommend import friend_recommendations as recommend
 from polyscan.operators.triangles import triangles
 from polyscan.plans import reports
 from polyscan.sources.edge_text import BAD, bad_lines, classify_lines, parse_edges
-from polyscan.sources.tables import fresh_path, table, write_replacing
+from polyscan.sources.tables import fresh_path, path_exists, table, write_replacing
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,19 +100,17 @@ def common_neighbors_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def closed_wedges(spark: SparkSession, folder: str) -> DataFrame:
     """Wedges whose ends are adjacent: three per triangle."""
-    simple = _simple(spark, folder)
-    return wp.closed_wedges(wp.wedges(simple), simple)
+    return wp.closed_wedges(_simple(spark, folder))
 
 
 def wedge_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Two common neighbours c1 < c2 of each pair: two rows per 4-cycle."""
-    return wp.wedge_pairs(wp.wedges(_simple(spark, folder)))
+    return wp.wedge_pairs(_simple(spark, folder))
 
 
 def vertex_sets_of_closed_wedges(spark: SparkSession, folder: str) -> DataFrame:
     """Closed wedges collapsed to sorted distinct vertex sets: the triangles."""
-    simple = _simple(spark, folder)
-    return wp.vertex_sets(wp.closed_wedges(wp.wedges(simple), simple), ("x", "y", "center"))
+    return wp.vertex_sets(wp.closed_wedges(_simple(spark, folder)), ("x", "y", "center"))
 
 
 def quadrilaterals_multigraph(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,8 +123,15 @@ def friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return recommend(_simple(spark, folder))
 
 
+def _new_folder(spark: SparkSession, name: str, path: str | None) -> str:
+    """Where a report goes; an existing folder is an error, and is left as it is."""
+    if path and path_exists(spark, path):
+        raise FileExistsError(f"the output folder {path} exists")
+    return path or fresh_path(spark, name)
+
+
 def _report_job(spark: SparkSession, folder: str, name: str, lenient: bool, build, path: str | None) -> DataFrame:
-    target = path or fresh_path(spark, name)
+    target = _new_folder(spark, name, path)
     lines = _lines(spark, folder)
     write_quarantine(lines, f"{target}/quarantine", lenient=lenient)
     report = build(parse_edges(lines, lenient=lenient))
@@ -140,6 +145,17 @@ def triangle_report(spark: SparkSession, folder: str, path: str | None = None) -
                        lambda e: reports.triangle_report(triangles(e)), path)
 
 
+def triangle_report_partitioned(spark: SparkSession, folder: str, path: str | None = None,
+                                part_lines: int = reports.PART_LINES) -> DataFrame:
+    """The triangle report in several numbered parts of `part_lines` lines, for results too large for one writer."""
+    target = _new_folder(spark, "triangle_report_partitioned", path)
+    lines = _lines(spark, folder)
+    write_quarantine(lines, f"{target}/quarantine")
+    report = reports.with_parts(reports.triangle_report(triangles(parse_edges(lines))), part_lines)
+    reports.write_parts(report, f"{target}/report")
+    return report
+
+
 def triangle_report_lenient(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """The triangle job with the lenient line rule."""
     return _report_job(spark, folder, "triangle_report_lenient", True,

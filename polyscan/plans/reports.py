@@ -23,6 +23,9 @@ TRIANGLE_HEADER = "=== Unique Triangles ==="
 QUADRILATERAL_HEADER = "=== Unique Quadrilaterals ==="
 QUADRILATERAL_TRAILER = "quadrilateral num: "
 
+# Lines in one part of a report that several tasks write.
+PART_LINES = 1_000_000
+
 _POSITION_BITS = 33
 
 
@@ -72,3 +75,18 @@ def write_report(report: DataFrame, path: str) -> None:
     too large for one writer.
     """
     report.repartition(1).sortWithinPartitions("line").select("value").write.mode("errorifexists").text(path)
+
+
+def with_parts(report: DataFrame, part_lines: int = PART_LINES) -> DataFrame:
+    """`report` (line, value) plus `part`: 0 for the first `part_lines` lines, 1 for the next, and so on."""
+    return report.withColumn("part", F.floor((F.col("line") - 1) / part_lines).cast("int"))
+
+
+def write_parts(report: DataFrame, path: str) -> None:
+    """Write report lines (line, value, part) as text into a new folder, with a folder and one file for each part.
+
+    Parts are shared among tasks; their files hold the lines in order. Fails
+    if the folder exists.
+    """
+    sorted_parts = report.repartition("part").sortWithinPartitions("part", "line")
+    sorted_parts.select("value", "part").write.partitionBy("part").mode("errorifexists").text(path)

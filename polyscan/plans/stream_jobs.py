@@ -12,13 +12,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polyscan.functions.columns import normalised_op
+from polyscan.operators import temporal
 from polyscan.operators.triangles import triangles
+from polyscan.plans import forecast
 from polyscan.sources.tables import fresh_path, path_exists, table
 from polyscan.streaming import events as ev
 from polyscan.streaming import graph_state as gs
 from polyscan.streaming import live_counts
 
-# Edges first added on or after this instant are "new" for the triangle delta.
+# Edges first added on or after this instant are "new" for the triangle delta and the link forecast.
 DELTA_CUTOFF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 # Adds count for the daily closure report only if they arrive within this many hours.
 CLOSURE_LATENESS_HOURS = 24
@@ -33,6 +36,13 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "edge_stream")
 
 
+def _adds(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per connection made between two vertices: src < dst, event_id and event_time."""
+    good = F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))
+    adds = _events(spark, folder).where(good & (normalised_op(F.col("op")) == "add"))
+    return adds.select(*ev.pair_columns(), "event_id", "event_time").distinct()
+
+
 def edge_stream_ingest(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Stream events into an append-only table, invalid ones into another; one row per event when read."""
     target = path or fresh_path(spark, "edge_events")
@@ -99,3 +109,14 @@ def stream_event_quality(spark: SparkSession, folder: str) -> DataFrame:
 def daily_triangle_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Edges and triangles of the current graph at the end of every UTC day."""
     return gs.daily_snapshots(_events(spark, folder))
+
+
+def temporal_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of three who all connected with one another within a week."""
+    return temporal.temporal_triangles(_adds(spark, folder))
+
+
+def link_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Open pairs with a common neighbour before the cutoff, scored by how likely they connect next."""
+    pairs = _adds(spark, folder).groupBy("src", "dst").agg(F.min("event_time").alias("first_added"))
+    return forecast.link_forecast(pairs, DELTA_CUTOFF)

@@ -104,3 +104,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(conf).exists(p))
+
+
+class Scratch:
+    """Intermediate tables of one job, in the cluster's shared folder.
+
+    Writing a table cuts the lineage: later steps, and tasks repeated after a
+    lost executor, read its files instead of computing it again. A newer
+    table of the same name replaces the older one, whose files are deleted
+    once the newer one is complete.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[str, str] = {}
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write `df` and read it back. What still has to be read from the older table must be in `df`."""
+        path = fresh_path(self.spark, name)
+        df.write.option("compression", "zstd").parquet(path)
+        if name in self.paths:
+            remove_own(self.spark, self.paths[name])
+        self.paths[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
