@@ -17,6 +17,7 @@ GRAM = 32
 LOW = (1 << 24) - 1
 MOST = 1 << 20  # bytes of different segments of one anchor that are sorted together
 SEGMENTS = "anchor BIGINT, context BIGINT, doc_id BIGINT, start BIGINT, starts BIGINT, place BIGINT"
+TEXTS = "anchor BIGINT, doc_id BIGINT, start BIGINT, place BIGINT, bytes BINARY"
 SPANS = "doc_id BIGINT, start BIGINT, stop BIGINT"
 
 
@@ -91,16 +92,21 @@ def _segments(length: int):
 
 
 def _split(length: int, width: int):
-    """Task function: finer segments of a document, by longer anchors."""
+    """Task function: finer segments of segments given with their bytes, by longer anchors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        names = [x.split()[0] for x in (SEGMENTS + ", bytes BINARY").split(", ")]
+        for batch in text_batches(batches, "bytes"):
+            rows = []
             for row in batch.to_pylist():
-                parts = tuple(np.array([p[x] for p in row["parts"]], np.int64) for x in ("anchor", "start", "starts", "place"))
-                found = split_segments(np.frombuffer(row["text"].encode(), np.uint8), parts, width, length)
-                anchor, context, start, starts, place = (pa.array(x) for x in found)
-                doc = pa.array([row["doc_id"]] * len(anchor), pa.int64())
-                yield pa.record_batch([anchor, context, doc, start, starts, place], [x.split()[0] for x in SEGMENTS.split(", ")])
+                data, base = row["bytes"], row["start"]
+                parts = tuple(np.array([x], np.int64) for x in (row["anchor"], 0, len(data) - length + 1, row["place"] - base))
+                found = split_segments(np.frombuffer(data, np.uint8), parts, width, length)
+                for anchor, context, start, starts, place in zip(*(x.tolist() for x in found), strict=True):
+                    rows.append((anchor, context, row["doc_id"], base + start, starts, base + place, data[start : start + starts + length - 1]))
+            if rows:
+                kinds = [pa.int64()] * 6 + [pa.binary()]
+                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     return run
 
@@ -113,14 +119,10 @@ def _cut(length: int):
             for row in batch.to_pylist():
                 text = row["text"].encode()
                 parts = sorted(row["parts"], key=lambda p: p["start"])
-                yield pa.record_batch(
-                    {
-                        "anchor": pa.array([p["anchor"] for p in parts], pa.int64()),
-                        "doc_id": pa.array([row["doc_id"]] * len(parts), pa.int64()),
-                        "start": pa.array([p["start"] for p in parts], pa.int64()),
-                        "bytes": pa.array([text[p["start"] : p["start"] + p["starts"] + length - 1] for p in parts], pa.binary()),
-                    }
-                )
+                numbers = {x: pa.array([p[x] for p in parts], pa.int64()) for x in ("anchor", "start", "place")}
+                cut = pa.array([text[p["start"] : p["start"] + p["starts"] + length - 1] for p in parts], pa.binary())
+                doc = pa.array([row["doc_id"]] * len(parts), pa.int64())
+                yield pa.record_batch({"anchor": numbers["anchor"], "doc_id": doc, "start": numbers["start"], "place": numbers["place"], "bytes": cut})
 
     return run
 
@@ -201,39 +203,41 @@ def _repeats(length: int, most: int = MOST):
 
 
 def shared_segments(docs: DataFrame, length: int, most: int = MOST) -> tuple[DataFrame, DataFrame]:
-    """Spans that repeat as a whole, and the bytes (anchor, doc_id, start, bytes) of segments that may share strings.
+    """Spans that repeat as a whole, and the bytes (anchor, doc_id, start, place, bytes) of segments that may share strings.
 
     Strings can only be equal if their anchors are. Anchors whose different
     segments have more than `most` bytes are made longer, until they have
-    less or cover whole strings.
+    less or cover whole strings. Documents are only read for the first
+    anchors; longer ones are found in the bytes of the segments.
     """
     found = stored(docs.mapInArrow(_segments(length), SEGMENTS), "segments")
     width, spans, texts = GRAM, None, None
     while True:
+        fields = ["doc_id", "start", "starts", "place", *(["bytes"] if texts else [])]
         anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1"), "anchors")
         shared = stored(join_groups(found, anchors, "anchor", "size").drop("size"), "shared-segments")
-        one = F.min(F.struct("doc_id", "start", "starts", "place")).alias("one")
-        contexts = stored(shared.groupBy("anchor", "context").agg(F.count("*").alias("copies"), one), "contexts")
-        whole = join_groups(shared.drop("anchor"), contexts.where("copies > 1").select("context", "copies"), "context", "copies")
+        contexts = shared.groupBy("anchor", "context").agg(F.count("*").alias("copies"), F.min(F.struct(*fields)).alias("one"))
+        contexts = stored(contexts, "contexts")
+        whole = join_groups(shared.drop("anchor", "bytes"), contexts.where("copies > 1").select("context", "copies"), "context", "copies")
         whole = whole.select("doc_id", "start", (F.col("start") + F.col("starts") + (length - 1)).alias("stop"))
         spans = spans.unionByName(whole) if spans else whole
 
         n_bytes = F.sum(F.col("one.starts") + (length - 1)).alias("n_bytes")
         mixed = contexts.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("least"), n_bytes)
         mixed = stored(mixed.where("kinds > 1 AND least = 1").drop("least"), "mixed-anchors")
-        is_large = (F.col("n_bytes") > most) & F.lit(width < length)
-
-        def by_doc(groups: DataFrame) -> DataFrame:
-            parts = join_groups(contexts, groups, "anchor", "kinds")
-            part = F.struct("anchor", *(F.col(f"one.{x}").alias(x) for x in ("start", "starts", "place")))
-            return docs.join(parts.groupBy(F.col("one.doc_id").alias("doc_id")).agg(F.collect_list(part).alias("parts")), "doc_id")
-
-        cut = by_doc(mixed.where(~is_large)).mapInArrow(_cut(length), "anchor BIGINT, doc_id BIGINT, start BIGINT, bytes BINARY")
-        cut = stored(cut, "shard-texts")
-        texts = texts.unionByName(cut) if texts else cut
-        if mixed.where(is_large).isEmpty():
+        parts = join_groups(contexts, mixed.drop("n_bytes"), "anchor", "kinds").select("anchor", *(f"one.{x}" for x in fields))
+        if not texts:
+            part = F.struct("anchor", "start", "starts", "place")
+            by_doc = stored(parts.groupBy("doc_id").agg(F.collect_list(part).alias("parts")), "segments-by-document")
+            parts = docs.join(by_doc, "doc_id").mapInArrow(_cut(length), TEXTS)
+        parts = stored(parts.select(*(x.split()[0] for x in TEXTS.split(", "))), "shard-texts")
+        large = stored(mixed.where((F.col("n_bytes") > most) & F.lit(width < length)).select("anchor", F.col("kinds").alias("size")), "large-anchors")
+        # Each large anchor has over `most` bytes, so there are few beside the texts; Spark broadcasts them if they are small.
+        small = parts.join(large, "anchor", "left_anti")
+        texts = texts.unionByName(small) if texts else small
+        if large.isEmpty():
             return spans, texts
-        found = stored(by_doc(mixed.where(is_large)).mapInArrow(_split(length, width), SEGMENTS), "segments")
+        found = stored(join_groups(parts, large, "anchor", "size").drop("size").mapInArrow(_split(length, width), SEGMENTS + ", bytes BINARY"), "segments")
         width += (length - width + 1) // 2
 
 
@@ -250,39 +254,51 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     return spans.unionByName(shards.mapInArrow(_repeats(length), SPANS))
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches):
-        removed, counts, kept = [], [], []
-        for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
-            data, out, at, runs, gone = text.encode(), [], 0, 0, 0
-            stop = -1
-            for span in sorted(spans or (), key=lambda s: s["start"]):
-                if span["start"] > stop:
-                    out.append(data[at : span["start"]])
-                    runs += 1
-                gone += max(0, span["stop"] - max(stop, span["start"]))
-                at = stop = max(stop, span["stop"])
-            out.append(data[at:])
-            removed.append(gone)
-            counts.append(runs)
-            kept.append(b"".join(out))
-        names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
-        sizes = np.diff(bytes_of(batch["text"])[1])
-        yield pa.record_batch([batch["doc_id"], pa.array(sizes), pa.array(removed, pa.int64()), pa.array(counts, pa.int64()), pa.array(kept, pa.binary())], names)
-
-
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def _remove(whole_characters: bool):
+    """Task function: texts without the spans given with them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            removed, counts, kept = [], [], []
+            for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
+                data, out, at, runs, gone = text.encode(), [], 0, 0, 0
+                stop = -1
+                for span in sorted(spans or (), key=lambda s: s["start"]):
+                    first, last = span["start"], span["stop"]
+                    if whole_characters:  # bytes from 0x80 to 0xBF go on with a character
+                        while data[first] & 0xC0 == 0x80:
+                            first -= 1
+                        while last < len(data) and data[last] & 0xC0 == 0x80:
+                            last += 1
+                    if first > stop:
+                        out.append(data[at:first])
+                        runs += 1
+                    gone += max(0, last - max(stop, first))
+                    at = stop = max(stop, last)
+                out.append(data[at:])
+                removed.append(gone)
+                counts.append(runs)
+                kept.append(b"".join(out))
+            names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
+            sizes = np.diff(bytes_of(batch["text"])[1])
+            yield pa.record_batch([batch["doc_id"], pa.array(sizes), pa.array(removed, pa.int64()), pa.array(counts, pa.int64()), pa.array(kept, pa.binary())], names)
+
+    return run
+
+
+def without_repeats(docs: DataFrame, length: int = 400, whole_characters: bool = False) -> DataFrame:
     """Remove from `docs` (doc_id, text) every byte of a `length`-byte string that also starts elsewhere.
 
     Texts are taken as UTF-8, null as empty; strings may overlap and repeat
     within one document, but don't cross documents. All copies go, and
     matches are judged on the texts as given. Returns doc_id, n_bytes,
     n_removed, n_spans (runs removed) and kept (the remaining bytes, which
-    may begin or end inside a character). Rows that repeat a doc_id repeat
-    each other's text.
+    may begin or end inside a character, unless `whole_characters` removes
+    the rest of such characters too). Rows that repeat a doc_id repeat each
+    other's text; rows without one stay whole.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     spans = stored(repeated_spans(texts, length), "spans").distinct()
     by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     kinds = "doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT, n_spans BIGINT, kept BINARY"
-    return texts.join(by_doc, "doc_id", "left").mapInArrow(_remove, kinds)
+    return texts.join(by_doc, "doc_id", "left").mapInArrow(_remove(whole_characters), kinds)
