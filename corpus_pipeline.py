@@ -14,6 +14,9 @@ from polyscan.llm import exact_dedup, near_dedup, packing, suffix_dedup, toxicit
 from polyscan.llm.common import stored
 from polyscan.sources.tables import table
 
+# Passages of 50 words have about 300 bytes, and rarely less than this.
+REPEATED_BYTES = 200
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Rows of `docs` whose doc_id isn't in `rejected`; rows without doc_id stay."""
@@ -37,18 +40,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without strings of 400 bytes that the corpus holds more than once.
+    """Documents without strings of REPEATED_BYTES bytes that the corpus holds more than once.
 
-    Characters cut in half at an edge go too, n_chars follows the text, and
-    documents of which nothing is left are dropped.
+    n_chars follows the text, and documents of which nothing is left are
+    dropped.
     """
-    left = suffix_dedup.without_repeats(docs).where("n_removed > 0")
-    left = stored(left.select("doc_id", "n_bytes", "n_removed", F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), "kept"), "cut")
-    text = F.coalesce("whole", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    cut = left.select("doc_id", text.alias("new_text"), (F.col("n_removed") == F.col("n_bytes")).alias("gone")).dropDuplicates(["doc_id"])
-    joined = docs.join(cut, "doc_id", "left").where(~F.coalesce("gone", F.lit(False)))
-    changed = {"text": F.coalesce("new_text", "text"), "n_chars": F.coalesce(F.length("new_text").cast("long"), "n_chars")}
-    return joined.withColumns({k: v for k, v in changed.items() if k in docs.columns}).select(docs.columns)
+    found = suffix_dedup.without_repeats(docs, REPEATED_BYTES, whole_characters=True).where("n_removed > 0")
+    cut = found.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("key"), F.col("kept").cast("string").alias("rest"))
+    # Columns of the documents stay in a struct, so that theirs may have any name.
+    rows = docs.select(F.struct("*").alias("row")).join(stored(cut, "cut"), F.col("row.doc_id") == F.col("key"), "left")
+    rows = rows.where(F.col("key").isNull() | (F.col("rest") != ""))
+    old = {c: F.col("row").getField(c) for c in docs.columns}
+    new = {"text": F.coalesce("rest", old["text"])}
+    if "n_chars" in old:
+        new["n_chars"] = F.coalesce(F.length("rest").cast(docs.schema["n_chars"].dataType), old["n_chars"])
+    return rows.select(*(x.alias(c) for c, x in (old | new).items()))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
