@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from polyscan.operators import batch
+from polyscan.operators import batch, structure
 from polyscan.plans.classify import predict_labels
 from polyscan.sources.tables import fresh_path, table
 
@@ -42,6 +42,11 @@ def k_truss_per_graph(spark: SparkSession, folder: str) -> DataFrame:
     return batch.k_truss_per_graph(_graph_edges(spark, folder))
 
 
+def graph_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Small graphs that are equal in structure, however their vertices are numbered."""
+    return structure.graph_classes(_graph_edges(spark, folder))
+
+
 def graph_label_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted class of every catalogued graph from its shape counts."""
     return predict_labels(_graph_edges(spark, folder), _graphs(spark, folder))
