@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polyscan.operators import multigraph, wedges as wp
+from polyscan.operators import cliques, multigraph, wedges as wp
 from polyscan.operators.graph import adjacency, simple_edges
 from polyscan.operators.quadrilaterals import quadrilaterals
 from polyscan.operators.recommend import friend_recommendations as recommend
@@ -178,3 +178,8 @@ def quadrilateral_report_multigraph(spark: SparkSession, folder: str, path: str
     """The quadrilateral job without cleaning: rows for loops and repeated lines included."""
     return _report_job(spark, folder, "quadrilateral_report_multigraph", False,
                        lambda e: reports.quadrilateral_report(multigraph.quadrilaterals_multigraph(e)), path)
+
+
+def maximal_cliques(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of the file's vertices, of any size, in which all know one another and which nobody else could join."""
+    return cliques.maximal_cliques(_good_edges(spark, folder))
