@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from polyscan.functions.columns import format_ids
-from polyscan.operators import approx, chance, components as comp, cores, metrics, multigraph, quadrilaterals as quads, triangles as tri, truss
+from polyscan.operators import approx, chance, components as comp, cores, densest, metrics, multigraph, quadrilaterals as quads, triangles as tri, truss
 from polyscan.operators.graph import degrees, simple_edges as clean, symmetrize
 from polyscan.sources.tables import fresh_path, table, write_replacing
 
@@ -195,3 +195,8 @@ def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def motif_significance(spark: SparkSession, folder: str) -> DataFrame:
     """Triangles and quadrilaterals of the contact graph beside what its degrees would give by chance."""
     return chance.motif_significance(_edges(spark, folder))
+
+
+def densest_subgraph(spark: SparkSession, folder: str) -> DataFrame:
+    """Members of a group with at least 95 % of the most connections per member that any group has."""
+    return densest.densest_subgraph(_edges(spark, folder))
