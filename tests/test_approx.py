@@ -18,12 +18,36 @@ def test_sampled_estimates_are_close(spark):
     exact_t = count_triangles(edges).first()["n"]
     exact_q = cycle_and_clique_counts(edges).first()["quadrilaterals"]
     for seed in (1, 2):
-        t = approx.approx_triangle_count(edges, start_fraction=0.5, min_sampled=2000, seed=seed).first()[0]
+        t = approx.approx_triangle_count(edges, seed=seed).first()[0]
         assert abs(t - exact_t) <= 0.1 * exact_t
-        q = approx.approx_quadrilateral_count(edges, start_fraction=0.6, min_sampled=5000, seed=seed).first()[0]
+        q = approx.approx_quadrilateral_count(edges, seed=seed).first()[0]
         assert abs(q - exact_q) <= 0.1 * exact_q
 
 
+def test_all_shapes_through_one_edge(spark):
+    # 60,000 others know both 0 and 1: one edge is in all triangles, one pair of ends in nearly all 4-cycles.
+    n = 60_000
+    edges = spark.range(10, n + 10).selectExpr("id AS src", "explode(array(0L, 1L)) AS dst")
+    edges = edges.unionByName(spark.createDataFrame([(0, 1), (1, 0), (3, 3), (None, 4)], "src BIGINT, dst BIGINT")).repartition(4)
+    found = [approx.approx_triangle_count(edges, start=0.1, seed=seed).first()[0] for seed in range(10)]
+    assert all(abs(t - n) <= 0.1 * n for t in found)
+    assert len(set(found)) > 1  # the estimates came from samples
+    cycles = n * (n - 1) / 2
+    for seed in range(3):
+        assert abs(approx.approx_quadrilateral_count(edges, seed=seed).first()[0] - cycles) <= 0.1 * cycles
+    wedges = n * (n + 1) + n
+    assert abs(approx.approx_global_transitivity(edges).first()[0] - 3 * n / wedges) <= 0.05 * 3 * n / wedges
+
+
+def test_few_or_no_shapes_are_counted_exactly(spark, edges_of):
+    square = edges_of("1 2;2 3;3 4;4 1;1 3")
+    assert approx.approx_triangle_count(square).first()[0] == 2
+    assert approx.approx_quadrilateral_count(square).first()[0] == 1
+    for none in (edges_of("1 1"), edges_of("1 2")):
+        assert (approx.approx_triangle_count(none).first()[0], approx.approx_quadrilateral_count(none).first()[0]) == (0, 0)
+    assert approx.approx_global_transitivity(edges_of("1 1")).first()[0] is None
+
+
 def test_same_seed_same_sample(spark):
     edges = table(spark, str(data_dir() / "sf0.001"), "edges")
     a = approx.sample_edges(edges, 0.3, seed=4).collect()
