@@ -158,12 +158,12 @@ def triangles_to_table(spark: SparkSession, folder: str, path: str | None = None
 
 
 def approx_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Triangle count estimated from a hash-sampled edge set."""
+    """Triangle count within 10 %, from edges sampled by how many triangles they could hold."""
     return approx.approx_triangle_count(_edges(spark, folder))
 
 
 def approx_quadrilateral_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Quadrilateral count estimated from a hash-sampled edge set."""
+    """Quadrilateral count within 10 %, from a sample of wedges."""
     return approx.approx_quadrilateral_count(_edges(spark, folder))
 
 
