@@ -79,6 +79,24 @@ def test_core_numbers(graphs, edges):
     assert rows(core_numbers(edges)) == sorted(want.items())
 
 
+def test_core_rounds_leave_settled_vertices_alone(spark, monkeypatch):
+    looked_at, keep = [], Scratch.keep
+
+    def counted(self, df, name):
+        kept = keep(self, df, name)
+        if name == "found":
+            looked_at.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", counted)
+    # The ends of a path of 12 settle first, the middle last; 500 triangles are settled from the start.
+    path = [*itertools.pairwise(range(12))]
+    settled = [e for i in range(100, 1600, 3) for e in itertools.combinations(range(i, i + 3), 2)]
+    found = dict(rows(core_numbers(spark.createDataFrame(path + settled, "src BIGINT, dst BIGINT"))))
+    assert found == {v: 1 if v < 12 else 2 for v in [*range(12), *range(100, 1600)]}
+    assert looked_at[0] == 1512 and len(looked_at) > 2 and max(looked_at[1:]) <= 2
+
+
 def test_no_edges(spark, edges):
     for none in (edges.where("false"), spark.createDataFrame(DIRTY, "src BIGINT, dst BIGINT")):
         for find in (connected_components, triangle_communities, core_numbers):
