@@ -70,11 +70,12 @@ def quadrilateral_report(quad_rows: DataFrame) -> DataFrame:
 def write_report(report: DataFrame, path: str) -> None:
     """Write the report lines in order as one text file in a new folder.
 
-    Fails if the folder exists. A single file is written by a single task,
-    which sorts its input externally; use a partitioned table for results
-    too large for one writer.
+    Fails if the folder exists. Many tasks sort the lines and store them in
+    sorted runs; the one task that writes the file only copies these one after
+    the other, so its memory doesn't grow with the report.
     """
-    report.repartition(1).sortWithinPartitions("line").select("value").write.mode("errorifexists").text(path)
+    ensure_checkpoint_dir(report.sparkSession)
+    report.orderBy("line").select("value").checkpoint().coalesce(1).write.mode("errorifexists").text(path)
 
 
 def with_parts(report: DataFrame, part_lines: int = PART_LINES) -> DataFrame:

@@ -118,5 +118,22 @@ def test_written_report_is_one_file_and_refuses_existing_folder(spark, edges_of,
         reports.write_report(report, path)
 
 
+def test_report_lines_are_sorted_by_several_tasks(spark, monkeypatch, tmp_path):
+    stored, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self: stored.append(checkpoint(self)) or stored[-1])
+    report = spark.range(1, 1001).select(F.col("id").alias("line"), F.col("id").cast("string").alias("value")).orderBy(F.rand(3))
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        reports.write_report(report, str(tmp_path / "report"))
+    finally:
+        spark.conf.set(merged, before)
+    (file,) = (tmp_path / "report").glob("*.txt")
+    assert file.read_text() == "".join(f"{i}\n" for i in range(1, 1001))
+    assert len(stored) == 1 and stored[0].rdd.getNumPartitions() > 1
+
+
 def test_fresh_paths_differ(spark):
     assert fresh_path(spark, "x") != fresh_path(spark, "x")
