@@ -76,18 +76,19 @@ def same_structure(a: Graph, b: Graph, in_a: Colours | None = None, in_b: Colour
 
 
 def _coloured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only one graph at a time becomes Python objects, which take many times the memory of its Arrow columns.
     for batch in batches:
         found = []
-        for edges in batch["edges"].to_pylist():
-            near = neighbours(edges)
+        for edges in batch["edges"]:
+            near = neighbours(edges.as_py())
             found.append(_hash(*sorted(refined(near, dict.fromkeys(near, 0)).values())))
         yield pa.record_batch([batch["graph_id"], batch["edges"], pa.array(found, pa.int64())], ["graph_id", "edges", "colours"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = zip(batch["edges"].to_pylist(), batch["first_edges"].to_pylist(), strict=True)
-        equal = [a == b or same_structure(neighbours(a), neighbours(b)) for a, b in pairs]
+        pairs = zip(batch["edges"], batch["first_edges"], strict=True)
+        equal = [a.equals(b) or same_structure(neighbours(a.as_py()), neighbours(b.as_py())) for a, b in pairs]
         columns = [batch[c] for c in ("graph_id", "edges", "colours", "representative")]
         yield pa.record_batch([*columns, pa.array(equal, pa.bool_())], ["graph_id", "edges", "colours", "representative", "equal"])
 

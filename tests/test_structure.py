@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
 
+import pyarrow as pa
 from conftest import rows
 
-from polyscan.operators.structure import graph_classes, neighbours, same_structure
+from polyscan.operators.structure import _coloured, graph_classes, neighbours, same_structure
 
 
 def edges_of(pairs) -> list[dict]:
@@ -44,3 +46,16 @@ def test_symmetric_graphs_are_matched_quickly():
     for g in (clique, star):
         other = [(99 - a, 99 - b) for a, b in g] if g is clique else [(5000, i) for i in range(2499)]
         assert same_structure(neighbours(edges_of(g)), neighbours(edges_of(other)))
+
+
+def test_graphs_become_objects_one_at_a_time():
+    ring = edges_of((i, (i + 1) % 40) for i in range(40))
+    columns = [pa.array(range(1000)), pa.array([ring] * 1000, pa.list_(pa.struct({"src": pa.int64(), "dst": pa.int64()})))]
+    batch = pa.record_batch(columns, ["graph_id", "edges"])
+    tracemalloc.start()
+    try:
+        (coloured,) = _coloured([batch])
+        assert tracemalloc.get_traced_memory()[1] < 1_000_000
+    finally:
+        tracemalloc.stop()
+    assert len(set(coloured["colours"].to_pylist())) == 1
