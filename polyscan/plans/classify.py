@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyscan.operators.batch import motif_profile
+from polyscan.sources.tables import Scratch
 
 FEATURES = (
     "n_nodes", "edges", "wedges", "triangles", "quadrilaterals", "cycles",
@@ -38,9 +39,10 @@ def predict_labels(graph_edges: DataFrame, graphs: DataFrame, seed: int = 7) ->
     """(graph_id, predicted): a random forest fitted on the labelled graphs, applied to all.
 
     Training and prediction are distributed MLlib stages; every graph in
-    the catalog gets a prediction, including graphs without edges.
+    the catalog gets a prediction, including graphs without edges. Fitting
+    reads the features several times, so they are stored first.
     """
-    feats = shape_features(graph_edges, graphs)
+    feats = Scratch(graph_edges.sparkSession).keep(shape_features(graph_edges, graphs), "features")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=30, maxDepth=5, seed=seed)
     model = Pipeline(stages=[assembler, forest]).fit(feats.where(F.col("label").isNotNull()))

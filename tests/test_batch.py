@@ -38,3 +38,11 @@ def test_catalog_validation_and_profile(spark):
     assert profile[3] == (0, 0, 0, 0, 0, 0)
     assert profile[9] == (1, 0, 0, 0, 0, None)
     assert profile[1][2] == 1
+
+
+def test_labels_are_learnt_from_stored_features(spark):
+    graphs = spark.createDataFrame([(i, f"g{i}", 3, i % 2) for i in range(8)], "graph_id BIGINT, name STRING, n_nodes INT, label INT")
+    pairs = [(i, a, b) for i in range(8) for a, b in ((0, 1), (1, 2), (0, 2))[: 2 + i % 2]]
+    pred = predict_labels(spark.createDataFrame(pairs, "graph_id BIGINT, src BIGINT, dst BIGINT"), graphs)
+    assert pred.inputFiles()  # the shapes aren't counted again for each reading
+    assert {r.graph_id for r in pred.collect()} == set(range(8))
