@@ -6,9 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polyscan.operators.graph import degrees, simple_edges
+from polyscan.operators.graph import degrees, simple_edges, stored_ranked
 from polyscan.operators.quadrilaterals import count_quadrilaterals
 from polyscan.operators.triangles import count_triangles
+from polyscan.sources.tables import Scratch
 
 EXACT_DEGREES = 32  # larger degrees share a class with those less than a tenth apart
 CLASS_RATIO = 1.1
@@ -95,12 +96,12 @@ def motif_significance(edges: DataFrame) -> DataFrame:
     its degree, from a closed formula over degrees, so it is the same in every
     run; `ratio` is null if it is 0.
     """
-    simple = simple_edges(edges)
-    expected = expected_shapes(*degree_classes(simple))
+    known = stored_ranked(simple_edges(edges), Scratch(edges.sparkSession))
+    expected = expected_shapes(*degree_classes(known.oriented.select(F.col("lo").alias("src"), F.col("hi").alias("dst"))))
     out = None
     for motif, counted, chance in zip(("triangle", "quadrilateral"), (count_triangles, count_quadrilaterals), expected, strict=True):
         ratio = F.col("observed") / F.lit(chance) if chance else F.lit(None).cast("double")
-        row = counted(simple, clean=False).select(F.lit(motif).alias("motif"), F.col("n").alias("observed"), F.lit(float(chance)).alias("expected"))
+        row = counted(known).select(F.lit(motif).alias("motif"), F.col("n").alias("observed"), F.lit(float(chance)).alias("expected"))
         row = row.withColumn("ratio", ratio)
         out = out.unionByName(row) if out else row
     return out

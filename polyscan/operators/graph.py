@@ -23,11 +23,13 @@ hub is.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyscan.functions.columns import ranks_below
+from polyscan.sources.tables import Scratch
 
 # Upper bound on the number of vertices broadcast as "hot" by `with_degrees`.
 # Vertices whose degree exceeds 2m / HOT_VERTEX_LIMIT are hot; fewer than
@@ -154,6 +156,19 @@ def out_lists(oriented: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+class Ranked(NamedTuple):
+    """A simple graph as oriented edges and out-lists. Shape searches take it in place of an edge table."""
+
+    oriented: DataFrame
+    lists: DataFrame
+
+
+def stored_ranked(simple: DataFrame, scratch: Scratch) -> Ranked:
+    """Orient simple edges once, for several searches of the same graph."""
+    oriented = scratch.keep(oriented_edges(simple), "oriented")
+    return Ranked(oriented, scratch.keep(out_lists(oriented), "lists"))
+
+
 def adjacency(simple: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(id, neighbors): every distinct neighbour of a vertex, ascending.
 

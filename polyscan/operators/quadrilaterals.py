@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyscan.functions.columns import choose2, sorted_ids
-from polyscan.operators.graph import HOT_VERTEX_LIMIT, oriented_edges, out_lists, simple_edges
+from polyscan.operators.graph import HOT_VERTEX_LIMIT, Ranked, oriented_edges, out_lists, simple_edges
 from polyscan.operators.triangles import HUB_LIST_LIMIT, count_k4, suffix_rows
 
 QUAD_COLUMNS = ("v1", "v2", "v3", "v4")
@@ -71,13 +71,15 @@ def top_wedges(oriented: DataFrame, lists: DataFrame, by: Sequence[str] = (),
     return upper.unionByName(below)
 
 
-def _wedges(edges: DataFrame, by: list[str], clean: bool, hot_limit: int) -> DataFrame:
+def _wedges(edges: DataFrame | Ranked, by: list[str], clean: bool, hot_limit: int) -> DataFrame:
+    if isinstance(edges, Ranked):
+        return top_wedges(edges.oriented, edges.lists, by)
     e = simple_edges(edges, by) if clean else edges
     oriented = oriented_edges(e, by, hot_limit)
     return top_wedges(oriented, out_lists(oriented, by), by)
 
 
-def four_cycle_rows(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
+def four_cycle_rows(edges: DataFrame | Ranked, by: Sequence[str] = (), clean: bool = True,
                     hot_limit: int = HOT_VERTEX_LIMIT) -> DataFrame:
     """(top, m1, opp, m2): each 4-cycle top-m1-opp-m2-top exactly once (m1 < m2)."""
     by = list(by)
@@ -87,7 +89,7 @@ def four_cycle_rows(edges: DataFrame, by: Sequence[str] = (), clean: bool = True
     return a.join(b, [*by, "top", "opp"]).where(F.col("m1") < F.col("m2")).select(*by, "top", "m1", "opp", "m2")
 
 
-def quadrilaterals(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
+def quadrilaterals(edges: DataFrame | Ranked, by: Sequence[str] = (), clean: bool = True,
                    hot_limit: int = HOT_VERTEX_LIMIT) -> DataFrame:
     """Each vertex set holding a 4-cycle once: v1 < v2 < v3 < v4.
 
@@ -98,7 +100,7 @@ def quadrilaterals(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
     return cycles.select(*by, *sorted_ids(["top", "m1", "opp", "m2"], QUAD_COLUMNS)).distinct()
 
 
-def count_four_cycles(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
+def count_four_cycles(edges: DataFrame | Ranked, by: Sequence[str] = (), clean: bool = True,
                       hot_limit: int = HOT_VERTEX_LIMIT) -> DataFrame:
     """Number of 4-cycles, from the size c of each (top, opp) group: sum C(c, 2)."""
     by = list(by)
@@ -110,11 +112,11 @@ def count_four_cycles(edges: DataFrame, by: Sequence[str] = (), clean: bool = Tr
     return counted.select(F.coalesce("cycles", F.lit(0)).cast("bigint").alias("cycles"))
 
 
-def cycle_and_clique_counts(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
+def cycle_and_clique_counts(edges: DataFrame | Ranked, by: Sequence[str] = (), clean: bool = True,
                             hot_limit: int = HOT_VERTEX_LIMIT) -> DataFrame:
     """(cycles, k4, quadrilaterals) without listing any set."""
     by = list(by)
-    e = simple_edges(edges, by) if clean else edges
+    e = simple_edges(edges, by) if clean and not isinstance(edges, Ranked) else edges
     cycles = count_four_cycles(e, by, clean=False, hot_limit=hot_limit)
     k4 = count_k4(e, by, clean=False, hot_limit=hot_limit)
     if by:
@@ -130,7 +132,7 @@ def cycle_and_clique_counts(edges: DataFrame, by: Sequence[str] = (), clean: boo
     )
 
 
-def count_quadrilaterals(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
+def count_quadrilaterals(edges: DataFrame | Ranked, by: Sequence[str] = (), clean: bool = True,
                          hot_limit: int = HOT_VERTEX_LIMIT) -> DataFrame:
     """Number of quadrilateral sets, as 4-cycles - 2 * 4-cliques (one row `n`)."""
     by = list(by)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyscan.functions.columns import choose2, sorted_ids
-from polyscan.operators.graph import HOT_VERTEX_LIMIT, degrees, oriented_edges, out_lists, simple_edges
+from polyscan.operators.graph import HOT_VERTEX_LIMIT, Ranked, degrees, oriented_edges, out_lists, simple_edges
 
 TRIANGLE_COLUMNS = ("v1", "v2", "v3")
 # Vertices with more than this share of all degrees have their out-lists broadcast.
@@ -73,12 +73,14 @@ def closing_rows(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _prepared(edges: DataFrame, by: list[str], simple: bool, hot_limit: int) -> DataFrame:
+def _prepared(edges: DataFrame | Ranked, by: list[str], simple: bool, hot_limit: int) -> DataFrame:
+    if isinstance(edges, Ranked):
+        return edges.lists
     e = simple_edges(edges, by) if simple else edges
     return out_lists(oriented_edges(e, by, hot_limit), by)
 
 
-def triangle_rows(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
+def triangle_rows(edges: DataFrame | Ranked, by: Sequence[str] = (), clean: bool = True,
                   hot_limit: int = HOT_VERTEX_LIMIT) -> DataFrame:
     """(u, v, w) per triangle, in rank order; `clean=False` means `edges` is already simple."""
     by = list(by)
@@ -86,7 +88,7 @@ def triangle_rows(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
     return closing.select(*by, "u", "v", F.explode("common").alias("w"))
 
 
-def triangles(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
+def triangles(edges: DataFrame | Ranked, by: Sequence[str] = (), clean: bool = True,
               hot_limit: int = HOT_VERTEX_LIMIT) -> DataFrame:
     """Every triangle of the simple graph once: v1 < v2 < v3 (numeric order)."""
     by = list(by)
@@ -94,7 +96,7 @@ def triangles(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
     return rows.select(*by, *sorted_ids(["u", "v", "w"], TRIANGLE_COLUMNS))
 
 
-def count_triangles(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
+def count_triangles(edges: DataFrame | Ranked, by: Sequence[str] = (), clean: bool = True,
                     hot_limit: int = HOT_VERTEX_LIMIT) -> DataFrame:
     """Triangle count without listing: sum of intersection sizes.
 
@@ -185,7 +187,7 @@ def wedge_totals(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def k4_cliques(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
+def k4_cliques(edges: DataFrame | Ranked, by: Sequence[str] = (), clean: bool = True,
                hot_limit: int = HOT_VERTEX_LIMIT) -> DataFrame:
     """Every 4-clique once: v1 < v2 < v3 < v4.
 
@@ -210,7 +212,7 @@ def k4_cliques(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
     return cliques.select(*by, *sorted_ids(["u", "v", "w", "_x"], ("v1", "v2", "v3", "v4")))
 
 
-def count_k4(edges: DataFrame, by: Sequence[str] = (), clean: bool = True,
+def count_k4(edges: DataFrame | Ranked, by: Sequence[str] = (), clean: bool = True,
              hot_limit: int = HOT_VERTEX_LIMIT) -> DataFrame:
     """Number of 4-cliques per graph (one row `k4` without `by`)."""
     by = list(by)

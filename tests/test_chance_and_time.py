@@ -86,3 +86,9 @@ def test_later_links_change_no_score(spark):
     two = rows(link_forecast(frame.where(F.col("first_added") < F.lit(cutoff)), cutoff))
     assert [r[:2] for r in one] == [r[:2] for r in two] and len(one) > 50
     assert [r[2] for r in one] == pytest.approx([r[2] for r in two])
+
+
+def test_searches_share_one_oriented_graph(edges_of):
+    found = motif_significance(edges_of("1 2;2 3;3 1;3 4;4 1"))
+    assert found.inputFiles()  # both searches read what was stored once
+    assert {r.motif: r.observed for r in found.collect()} == {"triangle": 2, "quadrilateral": 1}
