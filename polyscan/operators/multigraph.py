@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyscan.functions.columns import sorted_ids
+from polyscan.operators.graph import stored_ranked
 from polyscan.operators.quadrilaterals import QUAD_COLUMNS, quadrilaterals
 from polyscan.operators.triangles import TRIANGLE_COLUMNS, triangles
+from polyscan.sources.tables import Scratch
 
 
 def _non_null(edges: DataFrame) -> DataFrame:
@@ -78,14 +80,20 @@ def triangles_multigraph(edges: DataFrame) -> DataFrame:
 
 
 def quadrilaterals_multigraph(edges: DataFrame) -> DataFrame:
-    """Quadrilateral rows of a raw edge list, repeated vertices included (sorted, distinct)."""
-    mult = multiplicities(edges)
+    """Quadrilateral rows of a raw edge list, repeated vertices included (sorted, distinct).
+
+    Most rules need the line counts, and two searches need the oriented
+    graph, so these are stored first.
+    """
+    scratch = Scratch(edges.sparkSession)
+    mult = scratch.keep(multiplicities(edges), "multiplicities")
     simple = mult.select("src", "dst")
-    loops = loop_counts(edges)
+    known = stored_ranked(simple, scratch)
+    loops = scratch.keep(loop_counts(edges), "loops")
     looped = loops.select(F.col("vertex").alias("a"))
     warcs = _weighted_arcs(mult)
 
-    plain = quadrilaterals(simple, clean=False)
+    plain = quadrilaterals(known)
 
     repeated = warcs.where(F.col("m") >= 2).select("a", "b")
     others = warcs.select("a", F.col("b").alias("c"))
@@ -94,7 +102,7 @@ def quadrilaterals_multigraph(edges: DataFrame) -> DataFrame:
         .select(*sorted_ids(["a", "a", "b", "c"], QUAD_COLUMNS))
     )
 
-    tri = triangles(simple, clean=False)
+    tri = triangles(known)
     corners = tri.select(
         F.inline(
             F.array(

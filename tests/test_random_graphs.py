@@ -175,3 +175,9 @@ def test_uncleaned_rows_match_positional_listing(spark):
         want_quad |= q
     assert rows(triangles_multigraph(df)) == sorted(want_tri)
     assert rows(quadrilaterals_multigraph(df)) == sorted(want_quad)
+
+
+def test_rows_of_raw_lines_read_stored_line_counts(edges_of):
+    found = quadrilaterals_multigraph(edges_of("1 2;2 3;3 4;4 1;1 1"))
+    assert found.inputFiles()  # the lines aren't parsed and counted again for every rule
+    assert (1, 2, 3, 4) in rows(found)
