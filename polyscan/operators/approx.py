@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polyscan.functions.columns import choose2
-from polyscan.operators.graph import degrees, oriented_edges, out_lists, simple_edges
+from polyscan.operators.graph import degrees, oriented_edges, out_lists, simple_edges, stored_ranked
 from polyscan.operators.quadrilaterals import top_wedges
 from polyscan.operators.triangles import count_k4, suffix_rows, triangles, with_out_list
 from polyscan.sources.tables import Scratch
@@ -72,11 +72,9 @@ def approx_quadrilateral_count(edges: DataFrame, within: float = 0.1, start: flo
     variance of the estimate; the share grows until eight standard errors
     fit into the allowed error. 4-cliques are counted exactly.
     """
-    scratch = Scratch(edges.sparkSession)
-    simple = scratch.keep(simple_edges(edges), "simple")
-    oriented = scratch.keep(oriented_edges(simple), "oriented")
-    wedges = top_wedges(oriented, scratch.keep(out_lists(oriented), "lists"))
-    cliques = count_k4(simple, clean=False).first()["k4"] or 0
+    known = stored_ranked(simple_edges(edges), Scratch(edges.sparkSession))
+    wedges = top_wedges(known.oriented, known.lists)
+    cliques = count_k4(known).first()["k4"] or 0
     share, n = start, F.col("n").cast("double")
     while True:
         groups = wedges.where(_chosen(share, seed, "top", "mid", "opp")).groupBy("top", "opp").agg(F.count("*").alias("n"))

@@ -7,9 +7,10 @@ from collections import Counter
 from conftest import data_dir
 
 from polyscan.operators import approx
+from polyscan.operators.graph import Ranked
 from polyscan.operators.metrics import approx_distinct_vertices
 from polyscan.operators.quadrilaterals import cycle_and_clique_counts
-from polyscan.operators.triangles import count_triangles
+from polyscan.operators.triangles import count_k4, count_triangles
 from polyscan.sources.tables import table
 
 
@@ -61,3 +62,10 @@ def test_distinct_vertices_estimate(spark):
     ids = edges.selectExpr("explode(array(src, dst)) AS v").where("v IS NOT NULL").distinct().count()
     est = approx_distinct_vertices(edges).first()[0]
     assert abs(est - ids) <= 0.02 * ids
+
+
+def test_cliques_are_counted_in_the_stored_graph(edges_of, monkeypatch):
+    asked = []
+    monkeypatch.setattr(approx, "count_k4", lambda graph, **how: asked.append(graph) or count_k4(graph, **how))
+    assert approx.approx_quadrilateral_count(edges_of("1 2;1 3;1 4;2 3;2 4;3 4")).first()[0] == 1
+    assert isinstance(asked[0], Ranked)
