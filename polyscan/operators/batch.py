@@ -15,7 +15,7 @@ from polyscan.operators.graph import degrees, simple_edges
 from polyscan.operators.metrics import local_clustering
 from polyscan.operators.quadrilaterals import cycle_and_clique_counts, quadrilaterals
 from polyscan.operators.triangles import count_triangles, triangles
-from polyscan.operators.truss import truss_numbers
+from polyscan.operators.truss import truss_numbers_per_graph
 
 GRAPH_KEY = ("graph_id",)
 
@@ -84,7 +84,7 @@ def clustering_per_graph(graph_edges: DataFrame, graphs: DataFrame) -> DataFrame
 
 def k_truss_per_graph(graph_edges: DataFrame) -> DataFrame:
     """(graph_id, src, dst, truss): the truss number of every simple edge of every graph."""
-    return truss_numbers(graph_edges, GRAPH_KEY)
+    return truss_numbers_per_graph(graph_edges, *GRAPH_KEY)
 
 
 def validate_graph_edges(graph_edges: DataFrame, graphs: DataFrame) -> DataFrame:

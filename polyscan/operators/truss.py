@@ -9,19 +9,27 @@ triangle table; each round's state is written with `checkpoint()` to the
 cluster's shared checkpoint folder, so lineage stays short and a lost
 executor costs at most one round. Only one number per round (the smallest
 support) reaches the driver.
+
+In a batch of graphs, those small enough for one task need no rounds: the
+graphs are dealt over the tasks, and each is peeled edge by edge.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyscan.operators.graph import simple_edges
 from polyscan.operators.triangles import triangles
-from polyscan.sources.tables import ensure_checkpoint_dir
+from polyscan.sources.tables import Scratch, ensure_checkpoint_dir
+
+# Graphs with more edges are peeled by joins over all tasks, others in one task each.
+TASK_EDGES = 50_000
 
 
 def _triangle_edges(tri: DataFrame, by: list[str]) -> DataFrame:
@@ -101,3 +109,47 @@ def k_truss(edges: DataFrame, k: int = 4) -> DataFrame:
             return support.select("src", "dst")
         alive = support.where(F.col("support") >= need).select("src", "dst")
         tri = _drop_triangles(tri, weak, []).checkpoint()
+
+
+def _peeled(graph: pa.Table) -> pa.Table:
+    """Add the truss numbers of one graph's simple edges (src < dst)."""
+    edges = list(zip(graph["src"].to_pylist(), graph["dst"].to_pylist(), strict=True))
+    near = defaultdict(set)
+    for a, b in edges:
+        near[a].add(b)
+        near[b].add(a)
+    support = {(a, b): len(near[a] & near[b]) for a, b in edges}
+    found, k = {}, 2
+    while support:
+        k = max(k, min(support.values()) + 2)
+        weak = [e for e, n in support.items() if n <= k - 2]
+        while weak:
+            a, b = edge = weak.pop()
+            if edge in found:
+                continue
+            found[edge] = k
+            del support[edge]
+            near[a].remove(b)
+            near[b].remove(a)
+            for c in near[a] & near[b]:
+                for side in ((min(a, c), max(a, c)), (min(b, c), max(b, c))):
+                    support[side] -= 1
+                    if support[side] <= k - 2:
+                        weak.append(side)
+    return graph.append_column("truss", pa.array([found[e] for e in edges], pa.int32()))
+
+
+def truss_numbers_per_graph(edges: DataFrame, key: str, task_edges: int = TASK_EDGES) -> DataFrame:
+    """(key, src, dst, truss) as `truss_numbers` gives it, for a table of many graphs that `key` tells apart.
+
+    A graph of up to `task_edges` simple edges is peeled in one task, so its
+    triangles are never stored or shuffled. Larger ones go through
+    `truss_numbers` together.
+    """
+    simple = Scratch(edges.sparkSession).keep(simple_edges(edges, [key]), "edges")
+    large = simple.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > task_edges).select(key)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in simple.schema) + ", truss int"
+    if large.isEmpty():
+        return simple.groupBy(key).applyInArrow(_peeled, schema)
+    small = simple.join(large, key, "left_anti").groupBy(key).applyInArrow(_peeled, schema)
+    return small.unionByName(truss_numbers(simple.join(large, key, "left_semi"), [key]))

@@ -11,7 +11,7 @@ from conftest import data_dir, rows
 from pyspark.sql import functions as F
 from test_random_graphs import adjacency, brute_triangles, brute_truss, random_graphs
 
-from polyscan.operators import triangles as tri
+from polyscan.operators import triangles as tri, truss
 from polyscan.operators.batch import clustering_per_graph, k_truss_per_graph
 from polyscan.operators.components import connected_components, triangle_communities
 from polyscan.operators.cores import core_numbers
@@ -153,3 +153,12 @@ def test_partitioned_report(spark, tmp_path):
         with pytest.raises(FileExistsError):
             job(spark, folder, str(tmp_path / "one"))
     assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_small_graphs_are_peeled_without_listing_triangles(spark, graphs, monkeypatch):
+    frame = spark.createDataFrame([(i, *e) for i, lines in enumerate(graphs) for e in lines], "graph_id BIGINT, src BIGINT, dst BIGINT")
+    want = sorted((i, *e, k) for i, lines in enumerate(graphs) for e, k in brute_truss(lines).items())
+    sizes = sorted(len(brute_truss(lines)) for lines in graphs)
+    assert rows(truss.truss_numbers_per_graph(frame, "graph_id", sizes[-3])) == want
+    monkeypatch.setattr(truss, "triangles", None)
+    assert rows(k_truss_per_graph(frame)) == want
