@@ -11,35 +11,40 @@ from polyscan.operators.triangles import triangles
 from polyscan.sources.tables import Scratch
 
 
-def _relinked(scratch: Scratch, pairs: DataFrame, keep: str) -> DataFrame:
-    """Link the partners b of each vertex a to the least of them and a, where `keep` holds."""
-    least = pairs.groupBy("a").agg(F.min(F.least("a", "b")).alias("least"), F.count("*").alias("size"))
-    joined = join_groups(pairs, scratch.keep(least, "least"), "a", "size")
-    return joined.where(keep).select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
+# A vertex with one link, to a smaller vertex, shares that one's component, whatever else happens to it.
+SETTLED = "size = 1 AND NOT inner"
 
 
 def components(links: DataFrame) -> DataFrame:
     """(vertex, component) for every vertex of `links` (a, b), where component is the smallest vertex it is linked with.
 
-    Vertices can be of any type that Spark can order. Each round links the
-    larger neighbours of every vertex, and then its smaller ones, to the least
-    vertex around it. A path of n vertices becomes a star in about log n
-    rounds. Only a row count and a checksum reach the driver.
+    Vertices can be of any type that Spark can order, and links may repeat.
+    Each round links the larger neighbours of every vertex, and then its
+    smaller ones, to the least vertex around it. A path of n vertices becomes
+    a star in about log n rounds. Vertices left with one link to a smaller one
+    leave the search at once, so a round only handles what is still open. They
+    get their component at the end, from the last to leave to the first.
     """
     scratch = Scratch(links.sparkSession)
-    turned = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges, before = scratch.keep(turned.distinct(), "links"), None
-    while True:
+    edges, rounds = scratch.keep(links.where("a != b").select("a", "b"), "links"), []
+    while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = scratch.keep(_relinked(scratch, both, "b > a").distinct(), "larger")
-        roots = larger.groupBy("a").agg(F.min("b").alias("b"))
-        edges = scratch.keep(_relinked(scratch, larger, "b != least").unionByName(roots).distinct(), "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+        least = scratch.keep(both.groupBy("a").agg(F.min(F.least("a", "b")).alias("least"), F.count("*").alias("size")), "least")
+        moved = join_groups(both.where("b > a"), least, "a", "size").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        larger = scratch.keep(moved.distinct(), "larger")
+        ends = larger.select("a", "b").unionByName(larger.select(F.col("b").alias("a")), allowMissingColumns=True)
+        around = ends.groupBy("a").agg(F.min("b").alias("least"), F.count("b").alias("size"), F.bool_or(F.col("b").isNull()).alias("inner"))
+        around = scratch.keep(around, f"around-{len(rounds)}")
+        rounds.append(around.where(SETTLED).select(F.col("a").alias("vertex"), F.col("least").alias("parent")))
+        still = around.where(f"size > 0 AND NOT ({SETTLED})")
+        smaller = join_groups(larger, still, "a", "size").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        edges = scratch.keep(smaller.unionByName(still.select("a", F.col("least").alias("b"))).distinct(), "links")
     found = edges.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
-    return found.unionByName(edges.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct())
+    for turn, left in reversed(list(enumerate(rounds))):
+        above = found.select(F.col("vertex").alias("parent"), "component")
+        named = left.join(above, "parent", "left").select("vertex", F.coalesce("component", "parent").alias("component"))
+        found = found.unionByName(scratch.keep(named, f"found-{turn}"))
+    return found.unionByName(found.select(F.col("component").alias("vertex"), "component").distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

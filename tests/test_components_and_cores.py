@@ -56,6 +56,23 @@ def test_long_path_takes_few_rounds(spark, monkeypatch):
     assert kept.count("larger") <= 16
 
 
+def test_settled_vertices_leave_the_search(spark, monkeypatch):
+    looked_at, keep = [], Scratch.keep
+
+    def counting(self, df, name):
+        kept = keep(self, df, name)
+        looked_at.extend([kept.count()] if name == "larger" else [])
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", counting)
+    order = list(range(60))
+    random.Random(2).shuffle(order)
+    stars = [(100 + i, 1000 + 5 * i + j) for i in range(200) for j in range(5)]
+    found = rows(connected_components(spark.createDataFrame([*itertools.pairwise(order), *stars], "src BIGINT, dst BIGINT")))
+    assert found == sorted([*((v, 0) for v in order), *((a, a) for a in range(100, 300)), *((b, a) for a, b in stars)])
+    assert looked_at[0] >= 1000 and len(looked_at) > 2 and max(looked_at[1:]) < 60
+
+
 def test_triangle_communities(graphs, edges):
     want = set()
     for lines in graphs:
