@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyscan.functions.columns import ranks_below
+from polyscan.operators.numbering import number_rows
 from polyscan.sources.tables import Scratch
 
 # Upper bound on the number of vertices broadcast as "hot" by `with_degrees`.
@@ -110,12 +111,15 @@ def with_degrees(simple: DataFrame, by: Sequence[str] = (), hot_limit: int = HOT
     (cold, this end), which matches nothing and spreads them by the other
     end, so no reducer receives a hot vertex's edges.
     """
-    by = list(by)
-    deg = degrees(simple, by)
-    hot = F.broadcast(hot_vertices(deg, hot_limit).select(*by, "vertex", "degree"))
-    cold = deg.select(*by, F.lit(False).alias("_hot"), F.col("vertex").alias("_k"), F.col("degree").alias("_cd"))
+    return _with_values(simple, degrees(simple, by), "degree", "deg", list(by), hot_limit)
+
+
+def _with_values(simple: DataFrame, deg: DataFrame, value: str, suffix: str, by: list[str], hot_limit: int) -> DataFrame:
+    """Simple edges with column `value` of both ends, from a table of degrees, as `src_<suffix>` and `dst_<suffix>`."""
+    hot = F.broadcast(hot_vertices(deg, hot_limit).select(*by, "vertex", F.col(value).alias("degree")))
+    cold = deg.select(*by, F.lit(False).alias("_hot"), F.col("vertex").alias("_k"), F.col(value).alias("_cd"))
     e = simple
-    for end, other, name in (("src", "dst", "src_deg"), ("dst", "src", "dst_deg")):
+    for end, other, name in (("src", "dst", f"src_{suffix}"), ("dst", "src", f"dst_{suffix}")):
         e = e.join(hot.select(*by, F.col("vertex").alias(end), F.col("degree").alias("_hd")), [*by, end], "left")
         is_hot = F.col("_hd").isNotNull()
         e = e.withColumn("_hot", is_hot).withColumn("_k", F.when(is_hot, F.col(other)).otherwise(F.col(end)))
@@ -169,6 +173,35 @@ def stored_ranked(simple: DataFrame, scratch: Scratch) -> Ranked:
     return Ranked(oriented, scratch.keep(out_lists(oriented), "lists"))
 
 
+class Numbered(NamedTuple):
+    """Out-lists of a simple graph whose vertices are numbered from 0 in the order of their ids.
+
+    `vertices` holds (vertex, degree, number). Shape searches take this in
+    place of an edge table, and then name vertices by their numbers.
+    """
+
+    vertices: DataFrame
+    lists: DataFrame
+
+
+def numbered_graph(simple: DataFrame, scratch: Scratch) -> Numbered:
+    """Number the vertices and store their out-lists.
+
+    Shape searches send every list to many places, and a number takes half
+    the room of an id. There can be up to 2^31 vertices; more are an error.
+    """
+    simple = scratch.keep(simple, "simple")
+    numbered = number_rows(degrees(simple), ["vertex"], first=0)
+    vertices = scratch.keep(numbered.select("vertex", "degree", F.col("line").cast("int").alias("number")), "vertices")
+    # Degree and number in one value, which sorts as (degree, id) does.
+    ranked = vertices.withColumn("rank", F.shiftleft("degree", 32) + F.col("number"))
+    ends = _with_values(simple, ranked, "rank", "rank", [], HOT_VERTEX_LIMIT)
+    number = lambda rank: rank.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    oriented = ends.select(F.least("src_rank", "dst_rank").alias("lo"), F.greatest("src_rank", "dst_rank").alias("hi"))
+    lists = oriented.groupBy("lo").agg(F.transform(F.array_sort(F.collect_list("hi")), number).alias("out"))
+    return Numbered(vertices, scratch.keep(lists.select(number(F.col("lo")).alias("vertex"), "out", F.shiftright("lo", 32).alias("degree")), "lists"))
+
+
 def adjacency(simple: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(id, neighbors): every distinct neighbour of a vertex, ascending.
 

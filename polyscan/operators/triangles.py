@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyscan.functions.columns import choose2, sorted_ids
-from polyscan.operators.graph import HOT_VERTEX_LIMIT, Ranked, degrees, oriented_edges, out_lists, simple_edges
+from polyscan.operators.graph import HOT_VERTEX_LIMIT, Numbered, Ranked, degrees, numbered_graph, oriented_edges, out_lists, simple_edges
+from polyscan.sources.tables import Scratch
 
 TRIANGLE_COLUMNS = ("v1", "v2", "v3")
 # Vertices with more than this share of all degrees have their out-lists broadcast.
@@ -73,14 +74,14 @@ def closing_rows(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _prepared(edges: DataFrame | Ranked, by: list[str], simple: bool, hot_limit: int) -> DataFrame:
-    if isinstance(edges, Ranked):
+def _prepared(edges: DataFrame | Ranked | Numbered, by: list[str], simple: bool, hot_limit: int) -> DataFrame:
+    if isinstance(edges, Ranked | Numbered):
         return edges.lists
     e = simple_edges(edges, by) if simple else edges
     return out_lists(oriented_edges(e, by, hot_limit), by)
 
 
-def triangle_rows(edges: DataFrame | Ranked, by: Sequence[str] = (), clean: bool = True,
+def triangle_rows(edges: DataFrame | Ranked | Numbered, by: Sequence[str] = (), clean: bool = True,
                   hot_limit: int = HOT_VERTEX_LIMIT) -> DataFrame:
     """(u, v, w) per triangle, in rank order; `clean=False` means `edges` is already simple."""
     by = list(by)
@@ -88,7 +89,7 @@ def triangle_rows(edges: DataFrame | Ranked, by: Sequence[str] = (), clean: bool
     return closing.select(*by, "u", "v", F.explode("common").alias("w"))
 
 
-def triangles(edges: DataFrame | Ranked, by: Sequence[str] = (), clean: bool = True,
+def triangles(edges: DataFrame | Ranked | Numbered, by: Sequence[str] = (), clean: bool = True,
               hot_limit: int = HOT_VERTEX_LIMIT) -> DataFrame:
     """Every triangle of the simple graph once: v1 < v2 < v3 (numeric order)."""
     by = list(by)
@@ -96,14 +97,17 @@ def triangles(edges: DataFrame | Ranked, by: Sequence[str] = (), clean: bool = T
     return rows.select(*by, *sorted_ids(["u", "v", "w"], TRIANGLE_COLUMNS))
 
 
-def count_triangles(edges: DataFrame | Ranked, by: Sequence[str] = (), clean: bool = True,
+def count_triangles(edges: DataFrame | Ranked | Numbered, by: Sequence[str] = (), clean: bool = True,
                     hot_limit: int = HOT_VERTEX_LIMIT) -> DataFrame:
     """Triangle count without listing: sum of intersection sizes.
 
     Without `by` the result is exactly one row `n` (0 on an empty graph);
-    with `by`, one row per graph that has an oriented edge.
+    with `by`, one row per graph that has an oriented edge. A single graph
+    that still has to be cleaned is stored with numbered vertices first.
     """
     by = list(by)
+    if isinstance(edges, DataFrame) and clean and not by:
+        edges = numbered_graph(simple_edges(edges), Scratch(edges.sparkSession))
     closing = closing_rows(_prepared(edges, by, clean, hot_limit), by)
     counted = closing.groupBy(*by).agg(F.sum(F.size("common")).cast("bigint").alias("n"))
     if by:

@@ -15,7 +15,7 @@ from polyscan.operators import triangles as tri, truss
 from polyscan.operators.batch import clustering_per_graph, k_truss_per_graph
 from polyscan.operators.components import connected_components, triangle_communities
 from polyscan.operators.cores import core_numbers
-from polyscan.operators.graph import oriented_edges, out_lists, simple_edges
+from polyscan.operators.graph import numbered_graph, oriented_edges, out_lists, simple_edges
 from polyscan.sources.tables import Scratch
 
 DIRTY = [(None, 1), (5, None), (77, 77)]
@@ -179,3 +179,19 @@ def test_small_graphs_are_peeled_without_listing_triangles(spark, graphs, monkey
     assert rows(truss.truss_numbers_per_graph(frame, "graph_id", sizes[-3])) == want
     monkeypatch.setattr(truss, "triangles", None)
     assert rows(k_truss_per_graph(frame)) == want
+
+
+def test_numbered_lists_hold_the_same_neighbours(spark, edges):
+    simple = simple_edges(edges)
+    graph = numbered_graph(simple, Scratch(spark))
+    ids = {r.number: r.vertex for r in graph.vertices.collect()}
+    assert [ids[n] for n in range(len(ids))] == sorted(ids.values())
+    found = sorted((ids[r.vertex], [ids[n] for n in r.out], r.degree) for r in graph.lists.collect())
+    assert found == sorted((r.vertex, r.out, r.degree) for r in out_lists(oriented_edges(simple)).collect())
+
+
+def test_triangles_are_counted_on_short_numbers(edges, monkeypatch):
+    sent, closing = [], tri.closing_rows
+    monkeypatch.setattr(tri, "closing_rows", lambda lists, by=(): sent.append(dict(lists.dtypes)["out"]) or closing(lists, by))
+    assert tri.count_triangles(edges).first().n == tri.triangles(edges).count()
+    assert sent == ["array<int>", "array<bigint>"]
