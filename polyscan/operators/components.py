@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polyscan.operators.graph import simple_edges
+from polyscan.operators.graph import numbered_graph, simple_edges
 from polyscan.operators.joins import join_groups
 from polyscan.operators.triangles import triangles
 from polyscan.sources.tables import Scratch
@@ -56,12 +56,24 @@ def triangle_communities(edges: DataFrame) -> DataFrame:
     """(community, vertex): groups held together by triangles that share an edge.
 
     Edges are the vertices of the search here, and every triangle links its
-    three, so triangles through one edge meet without being paired. A
+    three, so triangles through one edge meet without being paired. An edge is
+    one number, made of those of its ends, which sorts as the edge does. A
     community is named after its smallest edge, as 'a,b'.
     """
-    side = lambda a, b: F.struct(F.col(a).alias("src"), F.col(b).alias("dst"))
+    scratch = Scratch(edges.sparkSession)
+    graph = numbered_graph(simple_edges(edges), scratch)
+    side = lambda a, b: F.shiftleft(F.col(a).cast("bigint"), 32) + F.col(b)
     first = side("v1", "v2")
-    links = triangles(edges).select(F.inline(F.array(*(F.struct(first.alias("a"), side(*x).alias("b")) for x in (("v1", "v3"), ("v2", "v3"))))))
-    found = components(links)
-    name = F.concat_ws(",", F.col("component.src").cast("string"), F.col("component.dst").cast("string"))
-    return found.select(name.alias("community"), F.explode(F.array("vertex.src", "vertex.dst")).alias("vertex")).distinct()
+    links = triangles(graph).select(F.inline(F.array(*(F.struct(first.alias("a"), side(*x).alias("b")) for x in (("v1", "v3"), ("v2", "v3"))))))
+    ends = lambda edge: (F.shiftright(edge, 32).cast("int"), F.col(edge).bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
+    found = components(links).select("component", F.explode(F.array(*ends("vertex"))).alias("number"))
+    members = scratch.keep(found.distinct(), "members")
+    groups = members.groupBy("component").agg(F.count("*").alias("members"))
+    low, high = ends("component")
+    groups = scratch.keep(groups.select("component", "members", low.alias("low"), high.alias("number")), "groups")
+    for end in ("number", "low"):
+        ids = graph.vertices.select(F.col("number").alias(end), "degree", F.col("vertex").cast("string").alias(f"{end}_id"))
+        groups = scratch.keep(join_groups(groups, ids, end, "degree").drop("degree"), f"named-{end}")
+    names = groups.select("component", "members", F.concat_ws(",", "low_id", "number_id").alias("community"))
+    named = scratch.keep(join_groups(members, names, "component", "members").select("community", "number"), "community")
+    return join_groups(named, graph.vertices, "number", "degree").select("community", "vertex")

@@ -11,7 +11,7 @@ from conftest import data_dir, rows
 from pyspark.sql import functions as F
 from test_random_graphs import adjacency, brute_triangles, brute_truss, random_graphs
 
-from polyscan.operators import triangles as tri, truss
+from polyscan.operators import components as comp, triangles as tri, truss
 from polyscan.operators.batch import clustering_per_graph, k_truss_per_graph
 from polyscan.operators.components import connected_components, triangle_communities
 from polyscan.operators.cores import core_numbers
@@ -195,3 +195,12 @@ def test_triangles_are_counted_on_short_numbers(edges, monkeypatch):
     monkeypatch.setattr(tri, "closing_rows", lambda lists, by=(): sent.append(dict(lists.dtypes)["out"]) or closing(lists, by))
     assert tri.count_triangles(edges).first().n == tri.triangles(edges).count()
     assert sent == ["array<int>", "array<bigint>"]
+
+
+def test_communities_search_over_numbered_edges(edges, monkeypatch):
+    searched, search = [], comp.components
+    monkeypatch.setattr(comp, "components", lambda links: searched.append(links.dtypes) or search(links))
+    far = edges.select((F.col("src") - 2**62).alias("src"), (F.col("dst") - 2**62).alias("dst"))
+    name = lambda community: ",".join(str(int(v) - 2**62) for v in community.split(","))
+    assert rows(triangle_communities(far)) == sorted((name(c), v - 2**62) for c, v in rows(triangle_communities(edges)))
+    assert searched == [[("a", "bigint"), ("b", "bigint")]] * 2
