@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from polyscan.functions.columns import choose2
+from polyscan.operators.graph import degrees
 from polyscan.operators.wedges import wedges
+from polyscan.sources.tables import Scratch
 
 # Candidates are spread over this many buckets per vertex before the final
 # top-k, so a vertex with a huge candidate list is ranked by several tasks.
 RANK_BUCKETS = 16
+# Wedges that one task counts, on average.
+TASK_WEDGES = 1_000_000
 
 
 def friend_recommendations(simple: DataFrame, k: int = 10, min_common: int = 2) -> DataFrame:
@@ -17,12 +22,16 @@ def friend_recommendations(simple: DataFrame, k: int = 10, min_common: int = 2)
 
     Candidates are vertices u != v, not adjacent to v, with at least
     `min_common` common neighbours; the k with most common neighbours are
-    kept, ties by smaller id. Pair counts come from the wedge list (partial
-    aggregation per pair). The top-k runs in two rounds, first per
-    (vertex, bucket) and then per vertex over at most k * RANK_BUCKETS rows,
-    so no window holds an unbounded group.
+    kept, ties by smaller id. Pair counts come from the wedge list. It is
+    dealt by pair to as many tasks as its length asks for, which degrees tell
+    beforehand, so a task's memory doesn't grow with the graph. The top-k runs
+    in two rounds, first per (vertex, bucket) and then per vertex over at most
+    k * RANK_BUCKETS rows, so no window holds an unbounded group.
     """
-    counts = wedges(simple).groupBy("x", "y").agg(F.count("*").alias("common"))
+    simple = Scratch(simple.sparkSession).keep(simple, "simple")
+    total = degrees(simple).agg(F.sum(choose2(F.col("degree")))).first()[0] or 0
+    dealt = wedges(simple).select("x", "y").repartition(total // TASK_WEDGES + 1, "x", "y")
+    counts = dealt.groupBy("x", "y").agg(F.count("*").alias("common"))
     counts = counts.where(F.col("common") >= min_common)
     ends = simple.select(F.col("src").alias("x"), F.col("dst").alias("y"))
     open_pairs = counts.join(ends, ["x", "y"], "left_anti")

@@ -9,6 +9,7 @@ from collections import defaultdict
 from conftest import rows
 
 from polyscan.operators.graph import simple_edges
+from polyscan.operators import recommend
 from polyscan.operators.recommend import friend_recommendations
 from polyscan.operators.triangles import triangles_through
 
@@ -49,3 +50,13 @@ def test_triangles_through_a_vertex(spark):
     for v in (0, 5, 999):
         want = sorted((a, b) for a, b in itertools.combinations(sorted(adj[v]), 2) if b in adj[a])
         assert rows(triangles_through(df, v)) == want
+
+
+def test_wedges_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    star = simple_edges(spark.createDataFrame([(0, v) for v in range(1, 21)] + [(21, v) for v in range(1, 3)], "src BIGINT, dst BIGINT"))
+    monkeypatch.setattr(recommend, "TASK_WEDGES", 10)
+    found = friend_recommendations(star)
+    assert rows(found) == [(0, 21, 2, 1), (1, 2, 2, 1), (2, 1, 2, 1), (21, 0, 2, 1)]
+    # 190 pairs around 0, and one each around 21, 1 and 2.
+    assert "RepartitionByExpression [x" in (plan := found._jdf.queryExecution().optimizedPlan().toString())
+    assert "], 20" in plan
